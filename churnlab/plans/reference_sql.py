@@ -31,3 +31,261 @@ SELECT Department,
 FROM cleaned
 GROUP BY Department
 """
+
+# --- column lists used by the statements below ---------------------------
+
+NUMERIC = ["Age", "YearsAtCompany", "MonthlyIncome", "DistanceFromHome", "JobLevel", "PercentSalaryHike",
+           "PerformanceRating", "YearsInCurrentRole", "YearsSinceLastPromotion", "YearsWithCurrManager"]
+CATEGORICAL = ["Gender", "Department", "Education", "MaritalStatus", "JobRole", "OverTime", "BusinessTravel"]
+ALL_COLUMNS = ["EmployeeID"] + NUMERIC + ["JobSatisfaction"] + CATEGORICAL + [
+    "ReviewComment", "Attrition", "source_file", "extracted_at"]
+DOUBLE_COLUMNS = [c for c in NUMERIC if c not in ("JobLevel", "PerformanceRating")]
+
+
+def _union(parts):
+    return "\nUNION ALL\n".join(parts)
+
+
+def _missing(c):
+    return f"({c} IS NULL OR isnan({c}))" if c in DOUBLE_COLUMNS else f"({c} IS NULL)"
+
+
+# Per column of employee_records: position, type, row and column counts.
+TABLE_OVERVIEW_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' END AS data_type,
+       (SELECT count(*) FROM employee_records) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'employee_records') AS INTEGER)
+           AS column_count
+FROM information_schema.columns WHERE table_name = 'employee_records'
+"""
+
+# Null count, share and flag per column (NaN counts as missing).
+NULL_PROFILE_SQL = _union([
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_missing(c)}) AS null_count, "
+    f"count(*) FILTER (WHERE {_missing(c)}) / count(*) AS null_share, "
+    f"count(*) FILTER (WHERE {_missing(c)}) > 0 AS any_null FROM employee_records" for c in ALL_COLUMNS])
+
+# Null share per column and whether it exceeds 0.5.
+DROP_SPARSE_COLUMNS_SQL = _union([
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+    f"count(*) FILTER (WHERE {_missing(c)}) / count(*) AS null_share, "
+    f"count(*) FILTER (WHERE {_missing(c)}) / count(*) > 0.5 AS dropped FROM employee_records"
+    for i, c in enumerate(ALL_COLUMNS)])
+
+
+def _describe(quantile):
+    return _union([
+        f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+        f"CAST(min({c}) AS DOUBLE) AS min, {quantile(c, 0.25)} AS p25, {quantile(c, 0.5)} AS p50, "
+        f"{quantile(c, 0.75)} AS p75, CAST(max({c}) AS DOUBLE) AS max FROM employee_records" for c in NUMERIC])
+
+
+# Count, mean, sample std, min, interpolated quartiles and max per numeric column.
+DESCRIBE_SQL = _describe(lambda c, q: f"quantile_cont({c}, {q})")
+
+# Exact interpolated median and number of nulls per numeric column.
+IMPUTE_MEDIAN_SQL = _union([
+    f"SELECT '{c}' AS column_name, quantile_cont({c}, 0.5) AS median, "
+    f"count(*) FILTER (WHERE {_missing(c)}) AS filled FROM employee_records" for c in NUMERIC])
+
+# Most frequent value (smallest on ties), its count and the nulls it fills, per categorical column.
+IMPUTE_MODE_SQL = _union([
+    f"SELECT '{c}' AS column_name, (SELECT {c} FROM employee_records WHERE {c} IS NOT NULL GROUP BY {c} "
+    f"ORDER BY count(*) DESC, {c} LIMIT 1) AS mode, (SELECT count(*) FROM employee_records WHERE {c} IS NOT NULL "
+    f"GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS mode_rows, "
+    f"(SELECT count(*) FROM employee_records WHERE {c} IS NULL) AS filled" for c in CATEGORICAL + ["Attrition"]])
+
+# Frequency of every non-null level of the categorical columns and the label.
+CATEGORY_COUNTS_SQL = _union([
+    f"SELECT '{c}' AS column_name, {c} AS level, count(*) AS rows FROM employee_records "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}" for c in CATEGORICAL + ["Attrition"]])
+
+# Vocabulary of each categorical column with indicator names and row counts.
+ONE_HOT_VOCABULARY_SQL = _union([
+    f"SELECT '{c}' AS column_name, {c} AS level, '{c}_' || {c} AS indicator, count(*) AS rows "
+    f"FROM employee_records WHERE {c} IS NOT NULL GROUP BY {c}" for c in CATEGORICAL])
+
+# Rows and share per non-null Attrition value.
+CLASS_DISTRIBUTION_SQL = """
+SELECT Attrition AS label, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM employee_records WHERE Attrition IS NOT NULL GROUP BY Attrition
+"""
+
+# Frequency of each (JobRole, JobLevel) combination.
+COMBINATION_COUNTS_SQL = """
+SELECT JobRole, JobLevel, count(*) AS rows FROM employee_records
+WHERE JobRole IS NOT NULL AND JobLevel IS NOT NULL GROUP BY JobRole, JobLevel
+"""
+
+# Percent of Yes and No labels within each level of each categorical column.
+TARGET_RATE_BY_CATEGORY_SQL = _union([
+    f"SELECT '{c}' AS column_name, {c} AS level, count(*) AS rows, "
+    f"100.0 * count(*) FILTER (WHERE Attrition = 'Yes') / count(*) AS pct_yes, "
+    f"100.0 * count(*) FILTER (WHERE Attrition = 'No') / count(*) AS pct_no "
+    f"FROM employee_records WHERE {c} IS NOT NULL GROUP BY {c}" for c in CATEGORICAL])
+
+# Level by label counts over rows with a level and a label.
+CROSSTAB_SQL = _union([
+    f"SELECT '{c}' AS column_name, {c} AS level, count(*) FILTER (WHERE Attrition = 'No') AS count_no, "
+    f"count(*) FILTER (WHERE Attrition = 'Yes') AS count_yes FROM employee_records "
+    f"WHERE {c} IS NOT NULL AND Attrition IS NOT NULL GROUP BY {c}" for c in CATEGORICAL])
+
+# Box statistics per numeric column and label.
+BOX_STATS_SQL = _union([f"""
+SELECT '{c}' AS column_name, label, q1, median, q3,
+       (SELECT min(CAST({c} AS DOUBLE)) FROM employee_records e WHERE e.Attrition = s.label AND {c} >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       (SELECT max(CAST({c} AS DOUBLE)) FROM employee_records e WHERE e.Attrition = s.label AND {c} <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       (SELECT count(*) FROM employee_records e WHERE e.Attrition = s.label AND {c} IS NOT NULL AND
+          ({c} < (SELECT min({c}) FROM employee_records f WHERE f.Attrition = s.label AND {c} >= q1 - 1.5 * (q3 - q1))
+           OR {c} > (SELECT max({c}) FROM employee_records f WHERE f.Attrition = s.label AND {c} <= q3 + 1.5 * (q3 - q1)))) AS outliers,
+       n
+FROM (SELECT Attrition AS label, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
+             quantile_cont({c}, 0.75) AS q3, count({c}) AS n
+      FROM employee_records WHERE Attrition IN ('Yes', 'No') AND {c} IS NOT NULL GROUP BY Attrition) s""" for c in NUMERIC])
+
+
+def _robust(c, source="employee_records"):
+    return (f"(SELECT quantile_cont({c}, 0.5) AS m, "
+            f"(SELECT quantile_cont(abs({c} - (SELECT quantile_cont({c}, 0.5) FROM {source})), 0.5) FROM {source}) AS d "
+            f"FROM {source})")
+
+
+# Robust bounds at 3.5, values outside them, and mean and std before and after, per numeric column.
+OUTLIER_REPORT_SQL = _union([f"""
+SELECT '{c}' AS column_name, m AS median, d AS mad, m - 3.5 * d / 0.6745 AS lower, m + 3.5 * d / 0.6745 AS upper,
+       count(*) FILTER (WHERE {c} < m - 3.5 * d / 0.6745 OR {c} > m + 3.5 * d / 0.6745) AS n_outside,
+       avg({c}) AS mean_before, stddev_samp({c}) AS std_before,
+       avg({c}) FILTER (WHERE {c} BETWEEN m - 3.5 * d / 0.6745 AND m + 3.5 * d / 0.6745) AS mean_after,
+       stddev_samp({c}) FILTER (WHERE {c} BETWEEN m - 3.5 * d / 0.6745 AND m + 3.5 * d / 0.6745) AS std_after
+FROM employee_records, {_robust(c)} r GROUP BY m, d""" for c in NUMERIC])
+
+# Rows of employee_records whose MonthlyIncome lies inside median -/+ 3.5 MAD / 0.6745.
+FILTER_WITHIN_BOUNDS_SQL = f"""
+SELECT e.* FROM employee_records e, {_robust('MonthlyIncome')} r
+WHERE e.MonthlyIncome BETWEEN r.m - 3.5 * r.d / 0.6745 AND r.m + 3.5 * r.d / 0.6745
+"""
+
+# Robust z-score of MonthlyIncome per row and its anomaly flag at 3.5.
+MODIFIED_Z_SCORE_SQL = f"""
+SELECT EmployeeID, MonthlyIncome AS value,
+       0.6745 * (MonthlyIncome - r.m) / (CASE WHEN r.d = 0 THEN 1e-10 ELSE r.d END) AS modified_z,
+       coalesce(abs(0.6745 * (MonthlyIncome - r.m) / (CASE WHEN r.d = 0 THEN 1e-10 ELSE r.d END)) > 3.5, false) AS anomaly
+FROM employee_records, {_robust('MonthlyIncome')} r
+"""
+
+# Rows with no robust anomaly at 3.0 in any numeric workbook column.
+FILTER_OUTLIERS_SQL = "SELECT e.* FROM employee_records e WHERE " + "\n  AND ".join(
+    f"NOT coalesce(abs(0.6745 * (e.{c} - (SELECT m FROM {_robust(c)})) / "
+    f"(SELECT CASE WHEN d = 0 THEN 1e-10 ELSE d END FROM {_robust(c)})) > 3.0, false)" for c in NUMERIC)
+
+# Per row: whether the three tenure columns are each <= YearsAtCompany.
+CONSISTENCY_CHECK_SQL = """
+SELECT EmployeeID, extracted_at,
+       coalesce(YearsInCurrentRole <= YearsAtCompany AND YearsSinceLastPromotion <= YearsAtCompany
+                AND YearsWithCurrManager <= YearsAtCompany, false) AS passes
+FROM employee_records
+"""
+
+# Rows with a missing value in any column except the sparse ReviewComment.
+ROWS_WITH_NULLS_SQL = "SELECT * FROM employee_records WHERE " + " OR ".join(
+    _missing(c) for c in ALL_COLUMNS if c != "ReviewComment")
+
+# Rows whose JobSatisfaction is missing or not exactly '1'..'5'.
+DOMAIN_VIOLATIONS_SQL = """
+SELECT EmployeeID, extracted_at, JobSatisfaction AS value FROM employee_records
+WHERE NOT coalesce(JobSatisfaction IN ('1', '2', '3', '4', '5'), false)
+"""
+
+# Lenient 0/1 label.
+ENCODE_LABEL_SQL = """
+SELECT EmployeeID, Attrition, CAST(CASE WHEN Attrition = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS target
+FROM employee_records
+"""
+
+_PLAIN = r"'-?[0-9]+(\.[0-9]+)?'"
+_STRIPPED = "trim(trim(trim(JobSatisfaction), '\"'), '''')"
+
+# Raw satisfaction text beside its repaired value.
+REPAIR_QUOTED_NUMERIC_SQL = f"""
+SELECT EmployeeID, JobSatisfaction,
+       CASE WHEN regexp_full_match(JobSatisfaction, {_PLAIN}) THEN TRY_CAST(JobSatisfaction AS DOUBLE)
+            WHEN regexp_full_match({_STRIPPED}, {_PLAIN}) AND TRY_CAST({_STRIPPED} AS DOUBLE) BETWEEN 1 AND 5
+            THEN TRY_CAST({_STRIPPED} AS DOUBLE) END AS JobSatisfaction_value
+FROM employee_records
+"""
+
+
+def _parses(c):
+    s = f"trim(trim(trim({c}), '\"'), '''')"
+    return f"(regexp_full_match({c}, {_PLAIN}) OR regexp_full_match({s}, {_PLAIN}))"
+
+
+STRING_COLUMNS = ["JobSatisfaction"] + CATEGORICAL + ["ReviewComment", "Attrition", "source_file"]
+
+# Text columns: quote marks present, non-null values, share that parses as a number, flag.
+DETECT_QUOTED_NUMERIC_SQL = _union([f"""
+SELECT '{c}' AS column_name, coalesce(bool_or(contains({c}, '"') OR contains({c}, '''')), false) AS has_quote,
+       count({c}) AS non_null, count(*) FILTER (WHERE {_parses(c)}) / count({c}) AS parse_share,
+       coalesce(bool_or(contains({c}, '"') OR contains({c}, '''')), false)
+         AND coalesce(count(*) FILTER (WHERE {_parses(c)}) / count({c}) > 0.5, false) AS flagged
+FROM employee_records""" for c in STRING_COLUMNS])
+
+# DistanceFromHome in right-closed bins at its exact quartiles.
+QUANTILE_BINS_SQL = """
+WITH q AS (SELECT quantile_cont(DistanceFromHome, 0.25) AS a, quantile_cont(DistanceFromHome, 0.5) AS b,
+                  quantile_cont(DistanceFromHome, 0.75) AS c FROM employee_records)
+SELECT EmployeeID, DistanceFromHome,
+       CASE WHEN DistanceFromHome > 0 AND DistanceFromHome <= a THEN 'Close'
+            WHEN DistanceFromHome > a AND DistanceFromHome <= b THEN 'Moderate'
+            WHEN DistanceFromHome > b AND DistanceFromHome <= c THEN 'Far'
+            WHEN DistanceFromHome > c THEN 'Very Far' END AS DistanceGroup
+FROM employee_records, q
+"""
+
+# Income over the department's mean income.
+RATIO_TO_GROUP_MEAN_SQL = """
+SELECT e.EmployeeID, e.Department, e.MonthlyIncome,
+       CASE WHEN g.m <> 0 THEN e.MonthlyIncome / g.m END AS IncomeToDeptAvg
+FROM employee_records e LEFT JOIN (SELECT Department, avg(MonthlyIncome) AS m FROM employee_records
+                                   WHERE Department IS NOT NULL GROUP BY Department) g
+  ON e.Department = g.Department
+"""
+
+# Class sizes and balancing weights.
+BALANCED_CLASS_WEIGHTS_SQL = """
+SELECT CAST(target AS INTEGER) AS target, count(*) AS rows,
+       sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight
+FROM (SELECT CASE WHEN Attrition = 'Yes' THEN 1 ELSE 0 END AS target FROM employee_records) GROUP BY target
+"""
+
+# Mean and population std (1 when 0) of each cleaned numeric column.
+STANDARD_SCALE_SQL = "WITH cleaned AS (\n" + CLEANED_ROWS_SQL + "\n)\n" + _union([
+    f"SELECT '{c}' AS column_name, avg({c}) AS mean, "
+    f"CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale FROM cleaned"
+    for c in NUMERIC + ["JobSatisfaction"]])
+
+
+def _corr_vars():
+    v = [(c, c) for c in NUMERIC]
+    v.append(("target", "CASE WHEN Attrition = 'Yes' THEN 1 WHEN Attrition = 'No' THEN 0 END"))
+    return v
+
+
+def _corr_sql():
+    v = _corr_vars()
+    parts = []
+    for i in range(len(v)):
+        for j in range(i + 1):
+            (rn, re_), (cn, ce) = v[i], v[j]
+            parts.append(
+                f"SELECT '{rn}' AS row_var, '{cn}' AS col_var, "
+                f"CASE WHEN regr_count({re_}, {ce}) >= 2 AND regr_sxx({re_}, {ce}) * regr_syy({re_}, {ce}) > 0 "
+                f"THEN regr_sxy({re_}, {ce}) / sqrt(regr_sxx({re_}, {ce}) * regr_syy({re_}, {ce})) END AS corr, "
+                f"CAST(regr_count({re_}, {ce}) AS BIGINT) AS n FROM employee_records")
+    return _union(parts)
+
+
+# Pearson correlation of every pair of numeric columns and the label, lower triangle.
+CORRELATION_MATRIX_SQL = _corr_sql()
