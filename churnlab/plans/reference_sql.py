@@ -289,3 +289,160 @@ def _corr_sql():
 
 # Pearson correlation of every pair of numeric columns and the label, lower triangle.
 CORRELATION_MATRIX_SQL = _corr_sql()
+
+# --- evaluation over prediction_log ---------------------------------------
+
+_SCORED = """scored AS (
+  SELECT DISTINCT ON (run_id, EmployeeID) * FROM prediction_log
+  WHERE observed_label IS NOT NULL AND prediction_prob IS NOT NULL AND NOT isnan(prediction_prob))"""
+
+_CONFUSION = _SCORED + """,
+cm AS (
+  SELECT run_id, split,
+         count(*) FILTER (WHERE observed_label = 0 AND prediction_prob < {c}) AS tn,
+         count(*) FILTER (WHERE observed_label = 0 AND prediction_prob >= {c}) AS fp,
+         count(*) FILTER (WHERE observed_label = 1 AND prediction_prob < {c}) AS fn,
+         count(*) FILTER (WHERE observed_label = 1 AND prediction_prob >= {c}) AS tp
+  FROM scored GROUP BY run_id, split),
+pc AS (
+  SELECT *, tn + fp + fn + tp AS n, tp + fn AS s1, tn + fp AS s0,
+         coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+         coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0
+  FROM cm),
+m AS (
+  SELECT *, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1_1, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f1_0
+  FROM pc)"""
+
+# Confusion counts per run and split at 0.5.
+CONFUSION_MATRIX_SQL = "WITH " + _CONFUSION.format(c=0.5) + "\nSELECT run_id, split, tn, fp, fn, tp FROM cm"
+
+# Accuracy and balanced accuracy per run and split at 0.5.
+ACCURACY_METRICS_SQL = "WITH " + _CONFUSION.format(c=0.5) + """
+SELECT run_id, split, (tp + tn) / n AS accuracy,
+       ((CASE WHEN s1 > 0 THEN r1 ELSE 0 END) + (CASE WHEN s0 > 0 THEN r0 ELSE 0 END))
+         / ((s1 > 0)::INTEGER + (s0 > 0)::INTEGER) AS balanced_accuracy, n
+FROM m"""
+
+# Support-weighted precision, recall and F1 per run and split at 0.5.
+WEIGHTED_METRICS_SQL = "WITH " + _CONFUSION.format(c=0.5) + """
+SELECT run_id, split, s1 / n * p1 + s0 / n * p0 AS precision, s1 / n * r1 + s0 / n * r0 AS recall,
+       s1 / n * f1_1 + s0 / n * f1_0 AS f1
+FROM m"""
+
+# Leaver-class precision, recall and F1 per run and split at 0.5.
+BINARY_METRICS_SQL = "WITH " + _CONFUSION.format(c=0.5) + """
+SELECT run_id, split, p1 AS precision, r1 AS recall, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1 FROM m"""
+
+# Classification report rows per run and split at 0.5.
+CLASSIFICATION_REPORT_SQL = "WITH " + _CONFUSION.format(c=0.5) + """
+SELECT run_id, split, '0' AS entry, p0 AS precision, r0 AS recall, f1_0 AS f1, s0 AS support FROM m
+UNION ALL SELECT run_id, split, '1', p1, r1, f1_1, s1 FROM m
+UNION ALL SELECT run_id, split, 'accuracy', NULL, NULL, (tp + tn) / n, n FROM m
+UNION ALL SELECT run_id, split, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n FROM m
+UNION ALL SELECT run_id, split, 'weighted avg', s1 / n * p1 + s0 / n * p0, s1 / n * r1 + s0 / n * r0,
+                 s1 / n * f1_1 + s0 / n * f1_0, n FROM m"""
+
+_AUC = _SCORED + """,
+ranked AS (
+  SELECT run_id, split, observed_label,
+         (2 * rank() OVER w + count(*) OVER (PARTITION BY run_id, split, prediction_prob) - 1) / 2.0 AS ar
+  FROM scored WINDOW w AS (PARTITION BY run_id, split ORDER BY prediction_prob)),
+auc AS (
+  SELECT run_id, split, count(*) FILTER (WHERE observed_label = 1) AS positives,
+         count(*) FILTER (WHERE observed_label = 0) AS negatives,
+         CASE WHEN count(*) FILTER (WHERE observed_label = 1) > 0 AND count(*) FILTER (WHERE observed_label = 0) > 0
+              THEN (sum(ar) FILTER (WHERE observed_label = 1)
+                    - count(*) FILTER (WHERE observed_label = 1) * (count(*) FILTER (WHERE observed_label = 1) + 1) / 2.0)
+                   / (count(*) FILTER (WHERE observed_label = 1) * count(*) FILTER (WHERE observed_label = 0)) END AS auc
+  FROM ranked GROUP BY run_id, split)"""
+
+# Exact AUC (midranks) per run and split.
+ROC_AUC_SQL = "WITH " + _AUC + "\nSELECT run_id, split, positives, negatives, auc FROM auc"
+
+# Headline metrics per run and split at 0.5.
+METRICS_BUNDLE_SQL = "WITH " + _CONFUSION.format(c=0.5) + ",\n" + _AUC.replace(_SCORED + ",", "") + """
+SELECT m.run_id, m.split, CAST(0.5 AS DOUBLE) AS cutoff, s1 / n * f1_1 + s0 / n * f1_0 AS f1_score, (tp + tn) / n AS accuracy,
+       ((CASE WHEN s1 > 0 THEN r1 ELSE 0 END) + (CASE WHEN s0 > 0 THEN r0 ELSE 0 END))
+         / ((s1 > 0)::INTEGER + (s0 > 0)::INTEGER) AS balanced_accuracy,
+       s1 / n * p1 + s0 / n * p0 AS precision, s1 / n * r1 + s0 / n * r0 AS recall, auc.auc AS roc_auc
+FROM m LEFT JOIN auc ON m.run_id = auc.run_id AND m.split = auc.split"""
+
+# ROC points per run and split with collinear intermediate points dropped.
+ROC_CURVE_SQL = "WITH " + _SCORED + """,
+d AS (SELECT run_id, split, prediction_prob AS s, count(*) FILTER (WHERE observed_label = 1) AS pos,
+             count(*) FILTER (WHERE observed_label = 0) AS neg FROM scored GROUP BY run_id, split, prediction_prob),
+c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, row_number() OVER w - 1 AS idx,
+             lead(pos) OVER w AS np, lead(neg) OVER w AS nn,
+             sum(pos) OVER (PARTITION BY run_id, split) AS P, sum(neg) OVER (PARTITION BY run_id, split) AS N
+      FROM d WINDOW w AS (PARTITION BY run_id, split ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+k AS (SELECT * FROM c WHERE P > 0 AND N > 0 AND (idx = 0 OR np IS NULL OR np <> pos OR nn <> neg))
+SELECT run_id, split, CAST(row_number() OVER (PARTITION BY run_id, split ORDER BY s DESC) AS INTEGER) AS point,
+       s AS threshold, fp / N AS fpr, tp / P AS tpr FROM k
+UNION ALL
+SELECT DISTINCT run_id, split, CAST(0 AS INTEGER), CAST(NULL AS DOUBLE), 0.0, 0.0 FROM c WHERE P > 0 AND N > 0"""
+
+# Lowest cutoff i/99 with the best balanced accuracy per run and split.
+BEST_THRESHOLD_SQL = "WITH " + _SCORED + """,
+t AS (SELECT i, i / 99.0 AS cut FROM range(0, 100) r(i)),
+g AS (SELECT run_id, split, count(*) FILTER (WHERE observed_label = 1) AS P,
+             count(*) FILTER (WHERE observed_label = 0) AS N FROM scored GROUP BY run_id, split
+      HAVING count(*) FILTER (WHERE observed_label = 1) > 0 AND count(*) FILTER (WHERE observed_label = 0) > 0),
+b AS (SELECT s.run_id, s.split, t.i, t.cut,
+             count(*) FILTER (WHERE observed_label = 1 AND prediction_prob >= t.cut) AS tp,
+             count(*) FILTER (WHERE observed_label = 0 AND prediction_prob >= t.cut) AS fp
+      FROM scored s, t GROUP BY s.run_id, s.split, t.i, t.cut),
+ba AS (SELECT b.*, (tp / P + (N - fp) / N) / 2 AS ba FROM b JOIN g USING (run_id, split)),
+best AS (SELECT *, row_number() OVER (PARTITION BY run_id, split ORDER BY ba DESC, i) AS r FROM ba)
+SELECT run_id, split, CASE WHEN ba > 0 THEN cut ELSE 0.5 END AS cutoff,
+       CASE WHEN ba > 0 THEN ba ELSE 0.0 END AS best_balanced_accuracy FROM best WHERE r = 1"""
+
+# Each scored row with its prediction at 0.5.
+EVALUATE_WITH_ROWS_SQL = "WITH " + _SCORED + """
+SELECT run_id, EmployeeID, split, observed_label, prediction_prob,
+       CAST(prediction_prob >= 0.5 AS INTEGER) AS predicted,
+       CAST(prediction_prob >= 0.5 AS INTEGER) = observed_label AS correct
+FROM scored"""
+
+# Every logged row with its 0/1 prediction at 0.4.
+APPLY_CUTOFF_SQL = """
+SELECT run_id, EmployeeID, split, prediction_prob,
+       CAST(CASE WHEN prediction_prob IS NULL OR isnan(prediction_prob) THEN NULL
+                 WHEN prediction_prob >= 0.4 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM prediction_log"""
+
+# Tracked runs compared on test rows: AUC and leaver-class precision, recall, F1 at 0.5.
+COMPARE_MODELS_SQL = "WITH " + _SCORED.replace("NOT isnan(prediction_prob))", "NOT isnan(prediction_prob) AND split = 'test')") + """,
+cm AS (SELECT run_id, count(*) FILTER (WHERE observed_label = 0 AND prediction_prob >= 0.5) AS fp,
+              count(*) FILTER (WHERE observed_label = 1 AND prediction_prob < 0.5) AS fn,
+              count(*) FILTER (WHERE observed_label = 1 AND prediction_prob >= 0.5) AS tp FROM scored GROUP BY run_id),
+ranked AS (SELECT run_id, observed_label,
+                  (2 * rank() OVER w + count(*) OVER (PARTITION BY run_id, prediction_prob) - 1) / 2.0 AS ar
+           FROM scored WINDOW w AS (PARTITION BY run_id ORDER BY prediction_prob)),
+auc AS (SELECT run_id, count(*) FILTER (WHERE observed_label = 1) AS p, count(*) FILTER (WHERE observed_label = 0) AS q,
+               sum(ar) FILTER (WHERE observed_label = 1) AS sr FROM ranked GROUP BY run_id)
+SELECT cm.run_id, r.model_name, CASE WHEN p > 0 AND q > 0 THEN (sr - p * (p + 1) / 2.0) / (p * q) END AS roc_auc,
+       coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1
+FROM cm JOIN auc USING (run_id) LEFT JOIN model_runs r ON r.run_id = cm.run_id"""
+
+# Logged predictions beside the employee's latest workbook row.
+ATTACH_BY_KEY_SQL = """
+WITH log AS (SELECT DISTINCT ON (run_id, EmployeeID) * FROM prediction_log),
+latest AS (SELECT DISTINCT ON (EmployeeID) EmployeeID, Department, JobRole, Attrition, extracted_at
+           FROM employee_records ORDER BY EmployeeID, extracted_at DESC)
+SELECT l.run_id, l.EmployeeID, l.split, l.prediction_prob, l.observed_label,
+       e.Department, e.JobRole, e.Attrition, e.extracted_at
+FROM log l LEFT JOIN latest e ON l.EmployeeID = e.EmployeeID"""
+
+# Runs with their visible parameters and latest metrics.
+QUERY_RUN_RESULTS_SQL = """
+WITH p AS (SELECT run_id, map_from_entries(list(struct_pack(k := param_key, v := param_value))) AS params
+           FROM run_params WHERE param_value IS NOT NULL AND trim(param_value) <> 'None' GROUP BY run_id),
+lm AS (SELECT DISTINCT ON (run_id, metric_key) run_id, metric_key, metric_value FROM run_metrics
+       ORDER BY run_id, metric_key, step DESC, logged_at DESC, metric_value DESC),
+m AS (SELECT run_id, map_from_entries(list(struct_pack(k := metric_key, v := metric_value))) AS metrics
+      FROM lm GROUP BY run_id)
+SELECT r.run_id, r.experiment_name, r.model_name, r.status, r.start_time, r.model_uri,
+       coalesce(p.params, MAP {}::MAP(VARCHAR, VARCHAR)) AS params,
+       coalesce(m.metrics, MAP {}::MAP(VARCHAR, DOUBLE)) AS metrics
+FROM model_runs r LEFT JOIN p USING (run_id) LEFT JOIN m USING (run_id)"""
