@@ -16,11 +16,13 @@ import hashlib
 import os
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab import preset
 from churnlab.operators import cleaning, features, splits
+from churnlab.operators.models import FillMissingModel, QuotedNumberRepair
 from churnlab.plans.clean import CleanResult, clean_table
 from churnlab.session import work_path
 from churnlab.sources import storage
@@ -75,6 +77,18 @@ def prepare_dataset(raw: DataFrame, out_dir: str | None = None, seed: int = pres
     return Prepared(split, cleaned, fmodel, encoder, unique)
 
 
+def preparation_stages(prepared: Prepared) -> list:
+    """The fitted steps that turn a raw workbook row into a prepared row, for scoring.
+
+    Rows are never dropped here: range, outlier and consistency filters shape the
+    training table only, while scoring must return a result for every row.
+    """
+    c = prepared.cleaned
+    low, high = c.settings.repair_range
+    return [QuotedNumberRepair(c.repaired, low, high), FillMissingModel(c.medians, c.modes),
+            prepared.features, prepared.encoder]
+
+
 def fingerprint(spark: SparkSession, folder: str, name: str) -> str:
     """Identifies an input table by the path, size and modification time of its files."""
     files = storage.listing(spark, table_path(folder, name))
@@ -97,6 +111,7 @@ def load_or_prepare(spark: SparkSession, folder: str, seed: int = preset.SEED) -
     if not storage.exists(spark, marker):
         prepared = prepare_dataset(read_table(spark, folder, "employee_records"), out, seed)
         write_table(prepared.table, os.path.join(out, "splits"), partition_by=["split"])
+        PipelineModel(preparation_stages(prepared)).write().overwrite().save(os.path.join(out, "preparation"))
         report = {
             "dropped_sparse": prepared.cleaned.dropped_sparse,
             "repaired": prepared.cleaned.repaired,
@@ -110,6 +125,12 @@ def load_or_prepare(spark: SparkSession, folder: str, seed: int = preset.SEED) -
     return spark.read.parquet(os.path.join(out, "splits")), report
 
 
+def load_preparation(spark: SparkSession, folder: str, seed: int = preset.SEED) -> PipelineModel:
+    """The saved preparation stages for a folder (prepared first if needed)."""
+    load_or_prepare(spark, folder, seed)
+    return PipelineModel.load(os.path.join(prepared_dir(spark, folder, seed), "preparation"))
+
+
 def model_features(prepared: DataFrame) -> list:
     """Model inputs: every prepared column except key, label, split, noise and the tenure trio."""
     skip = {preset.KEY, preset.TARGET, preset.EXTRACTED_AT, preset.SOURCE_FILE, "split"}
