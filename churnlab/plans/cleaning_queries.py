@@ -14,7 +14,7 @@ from churnlab.functions.columns import repair_quoted_number
 from churnlab.operators import cleaning
 from churnlab.plans.clean import clean_table as run_clean_table, leaver_share_by_group
 from churnlab.session import work_path
-from churnlab.sources.tables import read_table
+from churnlab.sources.tables import read_csv, read_table, write_csv
 
 RECORDS = "employee_records"
 
@@ -107,3 +107,11 @@ def encode_label(spark: SparkSession, folder: str, mode: str = "lenient") -> Dat
     df = cleaning.encode_label(employee_records(spark, folder), preset.LABEL, preset.TARGET,
                                strict=(mode == "strict"))
     return df.select(preset.KEY, preset.LABEL, preset.TARGET)
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the workbook rows as a header CSV stage (replacing it) and read them back typed."""
+    df = employee_records(spark, folder)
+    path = work_path(spark, "stages", "employee_records_csv")
+    write_csv(df, path)
+    return read_csv(spark, path, df.schema)

@@ -35,13 +35,16 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Write a stage table as header CSV, replacing what was there.
 
     Quotes are escaped by doubling and every text value that needs it is
-    quoted, so commas, both quote marks, line breaks and long text survive.
+    quoted, so commas, both quote marks, line breaks, outer spaces and long
+    text survive.
     Empty strings come back as NULL, as in a plain CSV hand-over.
     """
     (df.write.mode("overwrite")
      .option("header", True)
      .option("escape", '"')
      .option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .csv(path))
     return path
@@ -51,6 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read a header CSV stage table with a known schema (inference only as a fallback)."""
     reader = (spark.read.option("header", True).option("escape", '"')
               .option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False)
               .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
     if schema is not None:
         reader = reader.schema(schema)
