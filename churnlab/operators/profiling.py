@@ -253,22 +253,24 @@ def outlier_report(df: DataFrame, cols: Sequence[str], threshold: float = 3.5) -
 def correlation_matrix(df: DataFrame, variables: dict) -> DataFrame:
     """row_var, col_var, corr, n: pairwise-complete Pearson correlation, lower triangle with diagonal.
 
-    ``variables`` maps a name to a column expression, in order.  One aggregate
-    computes the co-moments of every pair; a pair with zero variance or fewer
-    than two complete rows gives NULL.
+    ``variables`` maps a name to a column expression, in order.  Each row emits
+    one (pair, y, x) record per pair and a grouped ``regr_*`` aggregate (with
+    partial aggregation) gives every pair's co-moments; that keeps the generated
+    code small, where one aggregate with four functions per pair does not.  A
+    pair with zero variance or fewer than two complete rows gives NULL.
     """
     names = list(variables)
     base = df.select(*[nan_to_null(e.cast("double")).alias(f"v{i}") for i, e in enumerate(variables.values())])
-    aggs, entries = [], []
-    k = 0
-    for i in range(len(names)):
-        for j in range(i + 1):
-            y, x = F.col(f"v{i}"), F.col(f"v{j}")
-            aggs += [F.regr_sxy(y, x).alias(f"xy{k}"), F.regr_sxx(y, x).alias(f"xx{k}"),
-                     F.regr_syy(y, x).alias(f"yy{k}"), F.regr_count(y, x).alias(f"n{k}")]
-            denom = F.sqrt(F.col(f"xx{k}") * F.col(f"yy{k}"))
-            corr = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"xy{k}") / denom)
-            entries.append(F.struct(F.lit(names[i]).alias("row_var"), F.lit(names[j]).alias("col_var"),
-                                    corr.alias("corr"), F.col(f"n{k}").cast("bigint").alias("n")))
-            k += 1
-    return _wide_to_long(base.agg(*aggs), entries)
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    records = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(f"v{i}").alias("y"), F.col(f"v{j}").alias("x"))
+                        for k, (i, j) in enumerate(pairs)])
+    moments = base.select(F.inline(records)).groupBy("pair").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_count("y", "x").alias("n"))
+    labels = df.sparkSession.createDataFrame(
+        [(k, names[i], names[j]) for k, (i, j) in enumerate(pairs)], "pair int, row_var string, col_var string")
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    corr = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom)
+    # one row per pair on both sides: the label table is tiny and broadcast
+    return (moments.join(F.broadcast(labels), "pair")
+            .select("row_var", "col_var", corr.alias("corr"), F.col("n").cast("bigint").alias("n")))
