@@ -20,11 +20,18 @@ CUTOFF_STEPS = 99
 
 
 def scored_set(log: DataFrame, keys: Sequence[str] = ("run_id", "EmployeeID"),
-               score: str = "prediction_prob", label: str = "observed_label") -> DataFrame:
-    """Rows with a label and a real score; a row repeated for the same keys counts once."""
+               score: str = "prediction_prob", label: str = "observed_label",
+               extra: Sequence[str] = ("split",)) -> DataFrame:
+    """Rows with a label and a real score; a row repeated for the same keys counts once.
+
+    Repeats are exact copies, so the needed columns are de-duplicated with a
+    hash aggregate on all of them (``dropDuplicates`` on a key subset would keep
+    ``first`` of each other column, which plans as a sort-based aggregate).
+    """
     s = F.col(score)
+    cols = list(dict.fromkeys(list(keys) + [c for c in extra if c in log.columns] + [score, label]))
     return (log.where(F.col(label).isNotNull() & s.isNotNull() & ~F.isnan(s))
-            .dropDuplicates(list(keys)))
+            .select(*cols).distinct())
 
 
 def predicted(score: str, cutoff) -> F.Column:

@@ -152,7 +152,8 @@ def latest_records(records: DataFrame, key: str = preset.KEY, order: str = prese
 
 def attach_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Logged predictions beside the employee's latest workbook attributes."""
-    log = _log(spark, folder).dropDuplicates(["run_id", "EmployeeID"])
+    # repeated log rows are exact copies: de-duplicate the needed columns with a hash aggregate
+    log = _log(spark, folder).select("run_id", preset.KEY, "split", "prediction_prob", "observed_label").distinct()
     latest = latest_records(read_table(spark, folder, "employee_records"))
     return (log.join(latest, preset.KEY, "left")
             .select("run_id", preset.KEY, "split", "prediction_prob", "observed_label",

@@ -148,7 +148,7 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = model_dir(spark, rid)
     save_model(spark, model, path, raw_input_rows(spark, folder))
     reloaded = load_model(spark, path)
-    requests = read_table(spark, folder, "score_requests").dropDuplicates(["request_id"])
+    requests = read_table(spark, folder, "score_requests").distinct()
     before = model.score(requests, keep=["request_id"]).withColumnRenamed(models.PROB, "prob_before")
     after = reloaded.score(requests, keep=["request_id"]).withColumnRenamed(models.PROB, "prob_after")
     return before.join(after, "request_id")
