@@ -114,6 +114,25 @@ def detect_quoted_numeric(df: DataFrame, cols: Sequence[str] | None = None,
         (F.col("has_quote") & F.coalesce(share > F.lit(float(parse_limit)), F.lit(False))).alias("flagged"))
 
 
+def first_pass(df: DataFrame, limit: float, quote_candidates: Sequence[str],
+               parse_limit: float = 0.5) -> tuple[list[str], list[str]]:
+    """Sparse columns and quoted-number columns from a single aggregate over the table."""
+    cols = df.columns
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [F.count_if(is_missing(F.col(c), _is_floating(df, c))).alias(f"_n{i}") for i, c in enumerate(cols)]
+    for i, c in enumerate(quote_candidates):
+        v = F.col(c)
+        aggs += [F.coalesce(F.bool_or(v.contains('"') | v.contains("'")), F.lit(False)).alias(f"_qh{i}"),
+                 F.count(v).alias(f"_qn{i}"),
+                 F.count(repair_quoted_number(v, check_range=False)).alias(f"_qp{i}")]
+    row = df.agg(*aggs).first()
+    rows = row["_rows"]
+    sparse = [c for i, c in enumerate(cols) if rows and row[f"_n{i}"] / rows > limit]
+    quoted = [c for i, c in enumerate(quote_candidates)
+              if row[f"_qh{i}"] and row[f"_qn{i}"] and row[f"_qp{i}"] / row[f"_qn{i}"] > parse_limit]
+    return sparse, quoted
+
+
 def quoted_numeric_columns(df: DataFrame, cols: Sequence[str] | None = None) -> list[str]:
     return [r[0] for r in detect_quoted_numeric(df, cols).where("flagged").select("column_name").collect()]
 

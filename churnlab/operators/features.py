@@ -115,6 +115,59 @@ def quantile_bins(df: DataFrame, column: str, out: str, labels=tuple(preset.DIST
 
 # --- the attrition feature set --------------------------------------------
 
+def group_statistics(df: DataFrame, added: Sequence[str], overtime_yes: str = "Yes",
+                     with_distance: bool = True) -> dict:
+    """All group statistics of the feature set from one grouped count.
+
+    The (statistic, group, value) records of every statistic are unioned and
+    counted together with partial aggregation, then folded per (statistic,
+    group): the mode of JobSatisfaction per JobRole and per Department, the
+    share of OverTime == 'Yes' per Department, and the exact DistanceFromHome
+    quartiles.  The result is one row per group, collected once.
+    """
+    parts = []
+    sat = F.col("JobSatisfaction").cast("double")
+
+    def records(kind, group, value, flag=None):
+        return df.select(F.lit(kind).alias("kind"), group.cast("string").alias("grp"), value.alias("v"),
+                         (flag if flag is not None else F.lit(None)).cast("int").alias("flag"))
+
+    if "SatisfactionToJobRoleAvg" in added:
+        parts.append(records("role_mode", F.col("JobRole"), sat).where(F.col("grp").isNotNull()))
+    if "SatisfactionToDepartmentAvg" in added:
+        parts.append(records("dept_mode", F.col("Department"), sat).where(F.col("grp").isNotNull()))
+    if "DeptOvertimeRatio" in added:
+        flag = F.when(F.col("OverTime") == overtime_yes, 1).otherwise(0)
+        parts.append(records("dept_overtime", F.col("Department"), F.lit(None).cast("double"), flag)
+                     .where(F.col("grp").isNotNull()))
+    if with_distance and "DistanceGroup" in added:
+        parts.append(records("distance_edges", F.lit(""), F.col("DistanceFromHome").cast("double")))
+    if not parts:
+        return {}
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    counts = long.groupBy("kind", "grp", "v", "flag").agg(F.count(F.lit(1)).alias("n"))
+    valued = F.col("v").isNotNull()
+    mode = F.min_by(F.col("v"), F.when(valued, F.struct((-F.col("n")).alias("neg"), F.col("v"))))
+    share = F.sum(F.col("flag") * F.col("n")) / F.sum("n")
+    edges = F.percentile(F.when(F.col("kind") == "distance_edges", F.col("v")), [0.25, 0.5, 0.75], F.col("n"))
+    rows = counts.groupBy("kind", "grp").agg(mode.alias("mode"), share.alias("share"), edges.alias("edges")).collect()
+    out: dict = {}
+    for r in rows:
+        if r["kind"] == "distance_edges":
+            out["distance_edges"] = list(r["edges"]) if r["edges"] is not None else [None, None, None]
+        elif r["kind"] == "dept_overtime":
+            out.setdefault("dept_overtime", {})[r["grp"]] = r["share"]
+        else:
+            out.setdefault(r["kind"], {})[r["grp"]] = r["mode"]
+    for k in ("role_mode", "dept_mode", "dept_overtime"):
+        out.setdefault(k, {})
+    if with_distance and "DistanceGroup" in added:
+        out.setdefault("distance_edges", [None, None, None])
+    return out
+
+
 FEATURE_INPUTS = {
     "PercentOfYearsInCurrentRole": ["YearsInCurrentRole", "YearsAtCompany"],
     "YearsSincePromoOverTotalYearsRatio": ["YearsSinceLastPromotion", "YearsAtCompany"],
@@ -155,14 +208,10 @@ class AttritionFeatures(StateEstimator):
         cfg = self.get_state()
         added, skipped = self.plan(df.columns)
         st = dict(cfg, added=added, skipped=skipped)
-        if "SatisfactionToJobRoleAvg" in added:
-            st["role_mode"] = group_modes_dict(df, "JobRole", "JobSatisfaction")
-        if "SatisfactionToDepartmentAvg" in added:
-            st["dept_mode"] = group_modes_dict(df, "Department", "JobSatisfaction")
-        if "DeptOvertimeRatio" in added:
-            st["dept_overtime"] = group_share_dict(df, "Department", F.col("OverTime") == cfg["overtime_yes"])
-        if "DistanceGroup" in added:
-            st["distance_edges"] = quantile_edges(df, "DistanceFromHome", exact=cfg["exact"])
+        if not cfg["exact"] and "DistanceGroup" in added:
+            st["distance_edges"] = quantile_edges(df, "DistanceFromHome", exact=False)
+        stats = group_statistics(df, added, cfg["overtime_yes"], with_distance=cfg["exact"])
+        st.update(stats)
         return AttritionFeaturesModel(st)
 
 

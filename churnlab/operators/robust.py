@@ -115,3 +115,26 @@ def group_modes(df: DataFrame, group: str, value: str) -> DataFrame:
               .groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")))
     best = F.min_by(F.col(value), F.struct((-F.col("_n")).alias("neg"), F.col(value)))
     return counts.groupBy(group).agg(best.alias("mode"))
+
+
+def medians_and_modes(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """column_name, median, mode, mode_rows: one shuffle for both kinds of column.
+
+    Numeric and text values are unpivoted into one long table, counted per
+    (column, value) with partial aggregation, and folded per column: the exact
+    interpolated median for numeric columns, the most frequent value (smallest
+    on ties) for text columns.
+    """
+    numeric, text = list(numeric), list(text)
+    parts = []
+    if numeric:
+        parts.append(long_numeric(df, numeric).select(NAME, VALUE, F.lit(None).cast("string").alias("level")))
+    if text:
+        parts.append(long_text(df, text).select(NAME, F.lit(None).cast("double").alias(VALUE), "level"))
+    long = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    counts = long.groupBy(NAME, VALUE, "level").agg(F.count(F.lit(1)).alias(COUNT))
+    order = F.when(F.col("level").isNotNull(), F.struct((-F.col(COUNT)).alias("neg"), F.col("level")))
+    best = F.min_by(F.struct(F.col("level"), F.col(COUNT)), order)
+    out = counts.groupBy(NAME).agg(F.percentile(F.col(VALUE), 0.5, F.col(COUNT)).alias("median"),
+                                   best.alias("_b"))
+    return out.select(NAME, "median", F.col("_b.level").alias("mode"), F.col("_b.cnt").alias("mode_rows"))

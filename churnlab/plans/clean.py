@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab import preset
-from churnlab.operators import cleaning
+from churnlab.operators import cleaning, robust
 from churnlab.sources.tables import write_table
 
 
@@ -95,20 +95,24 @@ def clean_table(raw: DataFrame, settings: CleanSettings | None = None,
     """Run the cleaning steps on raw workbook rows (repeated rows count separately)."""
     s = settings or CleanSettings()
 
-    # 1. sparse columns; the key and label are never dropped
-    t1, dropped = cleaning.drop_sparse_columns(raw, s.sparse_limit, protect=[s.key, s.label])
-
-    # 2. quoted numbers, detected among the text columns that are not categorical
-    text_cols = [c for c in cleaning.string_columns(t1) if c not in set(s.categorical)]
-    repaired = cleaning.quoted_numeric_columns(t1, text_cols) if text_cols else []
+    # 1 and 2, learned in one pass: sparse columns (the key and label are never dropped) and
+    # text columns holding quoted numbers, among the text columns that are not categorical
+    text_cols = [c for c in cleaning.string_columns(raw) if c not in set(s.categorical)]
+    sparse, quoted = cleaning.first_pass(raw, s.sparse_limit, text_cols)
+    dropped = [c for c in sparse if c not in (s.key, s.label)]
+    t1 = raw.drop(*dropped)
+    repaired = [c for c in quoted if c in t1.columns]
     low, high = s.repair_range
     t2 = cleaning.repair_quoted_numeric(t1, repaired, low, high)
 
     # 3. imputation with exact medians and modes
     numeric = [c for c in s.numeric if c in t2.columns]
     categorical = [c for c in s.categorical if c in t2.columns]
-    medians = {r["column_name"]: r["median"] for r in cleaning.fit_medians(t2, numeric).collect()}
-    modes = {r["column_name"]: r["mode"] for r in cleaning.fit_modes(t2, categorical).collect()}
+    fitted = robust.medians_and_modes(t2, numeric, categorical).collect()
+    medians = {c: None for c in numeric}
+    medians.update({r["column_name"]: r["median"] for r in fitted if r["column_name"] in set(numeric)})
+    modes = {c: None for c in categorical}
+    modes.update({r["column_name"]: r["mode"] for r in fitted if r["column_name"] in set(categorical)})
     t3 = cleaning.apply_fills(t2, medians, modes)
 
     # 4. range filter

@@ -446,3 +446,48 @@ SELECT r.run_id, r.experiment_name, r.model_name, r.status, r.start_time, r.mode
        coalesce(p.params, MAP {}::MAP(VARCHAR, VARCHAR)) AS params,
        coalesce(m.metrics, MAP {}::MAP(VARCHAR, DOUBLE)) AS metrics
 FROM model_runs r LEFT JOIN p USING (run_id) LEFT JOIN m USING (run_id)"""
+
+
+def _text_number(c):
+    return f"CASE WHEN {c} = floor({c}) THEN CAST(CAST({c} AS BIGINT) AS VARCHAR) ELSE CAST({c} AS VARCHAR) END"
+
+
+# The derived attrition features and 0/1 label for every cleaned row.
+ENGINEER_FEATURES_SQL = "WITH cleaned AS (\n" + CLEANED_ROWS_SQL + "\n)," + f"""
+role_mode AS (SELECT JobRole, arg_min(JobSatisfaction, (-n, JobSatisfaction)) AS m FROM
+              (SELECT JobRole, JobSatisfaction, count(*) AS n FROM cleaned WHERE JobSatisfaction IS NOT NULL
+               GROUP BY JobRole, JobSatisfaction) GROUP BY JobRole),
+dept_mode AS (SELECT Department, arg_min(JobSatisfaction, (-n, JobSatisfaction)) AS m FROM
+              (SELECT Department, JobSatisfaction, count(*) AS n FROM cleaned WHERE JobSatisfaction IS NOT NULL
+               GROUP BY Department, JobSatisfaction) GROUP BY Department),
+dept_ot AS (SELECT Department, avg(CASE WHEN OverTime = 'Yes' THEN 1.0 ELSE 0.0 END) AS r FROM cleaned
+            GROUP BY Department),
+q AS (SELECT quantile_cont(DistanceFromHome, 0.25) AS a, quantile_cont(DistanceFromHome, 0.5) AS b,
+             quantile_cont(DistanceFromHome, 0.75) AS c FROM cleaned)
+SELECT e.EmployeeID,
+       CASE WHEN YearsAtCompany <> 0 THEN YearsInCurrentRole / YearsAtCompany END AS PercentOfYearsInCurrentRole,
+       CASE WHEN YearsAtCompany <> 0 THEN YearsSinceLastPromotion / YearsAtCompany END
+         AS YearsSincePromoOverTotalYearsRatio,
+       CASE WHEN MonthlyIncome <> 0 THEN PercentSalaryHike / MonthlyIncome END AS SalaryHikeToIncome,
+       CASE WHEN JobSatisfaction > rm.m THEN 'greater' WHEN JobSatisfaction = rm.m THEN 'equal' ELSE 'less' END
+         AS SatisfactionToJobRoleAvg,
+       CASE WHEN JobSatisfaction > dm.m THEN 'greater' WHEN JobSatisfaction = dm.m THEN 'equal' ELSE 'less' END
+         AS SatisfactionToDepartmentAvg,
+       ot.r AS DeptOvertimeRatio,
+       CASE WHEN DistanceFromHome > 0 AND DistanceFromHome <= q.a THEN 'Close'
+            WHEN DistanceFromHome > q.a AND DistanceFromHome <= q.b THEN 'Moderate'
+            WHEN DistanceFromHome > q.b AND DistanceFromHome <= q.c THEN 'Far'
+            WHEN DistanceFromHome > q.c THEN 'Very Far' END AS DistanceGroup,
+       CASE WHEN Age > 0 AND Age <= 30 THEN 'Under 30' WHEN Age > 30 AND Age <= 40 THEN '30-40'
+            WHEN Age > 40 AND Age <= 50 THEN '40-50' WHEN Age > 50 THEN '50+' END AS AgeGroup,
+       MaritalStatus || '_' || Gender AS MaritalGenderInteraction,
+       OverTime || '_' || {_text_number('JobSatisfaction')} AS OvertimeJobSatisfactionInteraction,
+       {_text_number('PerformanceRating')} || '_' || {_text_number('JobSatisfaction')}
+         AS PerformanceJobSatisfactionInteraction,
+       YearsAtCompany * PerformanceRating AS YearsAtCompanyPerformanceInteraction,
+       CAST(CASE WHEN Attrition = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS target
+FROM cleaned e
+LEFT JOIN role_mode rm ON e.JobRole = rm.JobRole
+LEFT JOIN dept_mode dm ON e.Department = dm.Department
+LEFT JOIN dept_ot ot ON e.Department = ot.Department, q
+"""
