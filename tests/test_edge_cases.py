@@ -195,3 +195,18 @@ def test_strict_label_encoding_fails(spark):
         cleaning.encode_label(df, strict=True).collect()
     lenient = [r["target"] for r in cleaning.encode_label(df).collect()]
     assert lenient == [1, 0, 0]
+
+
+def test_selection_helpers(spark):
+    from churnlab.operators import selection
+    df = spark.createDataFrame([(1, "a", True, 2.0, 5)], "EmployeeID bigint, g string, b boolean, x double, r int")
+    assert selection.select_by_name(df, suffix="_dummy").columns == df.columns
+    assert selection.select_by_name(df, ["x", "missing"], prefix="Emp").columns == ["g", "b", "r"]
+    marked = selection.mark_categorical(df, ["r"])
+    assert selection.columns_by_type(marked, "categorical") == ["g", "r"]
+    assert selection.columns_by_type(marked, "numeric") == ["EmployeeID", "x"]
+    assert selection.bool_to_int(df).first()["b"] == 1
+    many = spark.range(10).withColumn("s", F.col("id") % 3)
+    assert [r["id"] for r in selection.head_tail(many, ["id"], 3, tail=True).collect()] == [9, 8, 7]
+    top = selection.top_k(many.withColumn("name", F.col("id").cast("string")), "s", "name", 2).collect()
+    assert [(r["rank"], r["id"]) for r in top] == [(1, 2), (2, 5)]
