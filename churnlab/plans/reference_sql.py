@@ -491,3 +491,39 @@ LEFT JOIN role_mode rm ON e.JobRole = rm.JobRole
 LEFT JOIN dept_mode dm ON e.Department = dm.Department
 LEFT JOIN dept_ot ot ON e.Department = ot.Department, q
 """
+
+# Equal-width histogram of DistanceFromHome before and after the robust band filter (threshold 3.5).
+HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(DistanceFromHome AS DOUBLE) AS x FROM employee_records
+           WHERE DistanceFromHome IS NOT NULL AND NOT isnan(DistanceFromHome)),
+r AS (SELECT quantile_cont(x, 0.5) AS m FROM v),
+d AS (SELECT quantile_cont(abs(x - m), 0.5) AS d FROM v, r),
+kept AS (SELECT x FROM v, r, d WHERE x BETWEEN m - 3.5 * d / 0.6745 AND m + 3.5 * d / 0.6745),
+stages AS (SELECT 'before' AS stage, x FROM v UNION ALL SELECT 'after' AS stage, x FROM kept),
+s AS (SELECT stage, count(*) AS n, min(x) AS lo, max(x) AS hi, quantile_cont(x, 0.25) AS p25,
+             quantile_cont(x, 0.75) AS p75 FROM stages GROUP BY stage),
+b AS (SELECT *, hi - lo AS r,
+             CASE WHEN hi - lo <= 0 THEN 1 ELSE greatest(1, CAST(ceil((hi - lo) /
+               (CASE WHEN p75 - p25 > 0
+                     THEN least((hi - lo) / (log2(n) + 1), 2 * (p75 - p25) / pow(n, CAST(1 AS DOUBLE) / 3))
+                     ELSE (hi - lo) / (log2(n) + 1) END)) AS BIGINT)) END AS bins
+      FROM s),
+g AS (SELECT stage, lo, hi, r, bins, unnest(range(0, bins)) AS i FROM b),
+e AS (SELECT stage, i, bins, lo + i * r / bins AS lower, lo + (i + 1) * r / bins AS next_lower,
+             CASE WHEN i = bins - 1 THEN hi ELSE lo + (i + 1) * r / bins END AS upper FROM g)
+SELECT e.stage, CAST(e.i AS INTEGER) AS bin, e.lower, e.upper, count(s.x) AS count
+FROM e LEFT JOIN stages s ON s.stage = e.stage AND s.x >= e.lower AND (e.i = e.bins - 1 OR s.x < e.next_lower)
+GROUP BY e.stage, e.i, e.lower, e.upper
+"""
+
+# Gaussian kernel density of DistanceFromHome on 200 points, Scott bandwidth.
+DENSITY_CURVE_SQL = """
+WITH v AS (SELECT CAST(DistanceFromHome AS DOUBLE) AS x FROM employee_records
+           WHERE DistanceFromHome IS NOT NULL AND NOT isnan(DistanceFromHome)),
+s AS (SELECT count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi FROM v),
+h AS (SELECT n, lo, sd * pow(n, -0.2) AS h, (hi - lo) / 199 AS step FROM s WHERE n >= 2 AND sd > 0),
+g AS (SELECT unnest(range(0, 200)) AS j FROM h)
+SELECT CAST(j AS INTEGER) AS point, lo + j * step AS x,
+       sum(exp(-pow(lo + j * step - v.x, 2) / (2 * h * h))) / (n * h * sqrt(2 * pi())) AS density
+FROM g, h, v GROUP BY j, lo, step, n, h
+"""
