@@ -105,7 +105,8 @@ def classifier(kind: str, params: dict | None = None, seed: int = preset.SEED,
         common["weightCol"] = weight
     if kind == "gbt":
         p = dict(GBT_DEFAULTS, **params)
-        return GBTClassifier(lossType="logistic", maxBins=32, cacheNodeIds=True, **common, **p)
+        # shallow trees: re-walking them is cheaper than maintaining a node-id cache per level
+        return GBTClassifier(lossType="logistic", maxBins=32, cacheNodeIds=False, **common, **p)
     if kind == "tree":
         return DecisionTreeClassifier(maxBins=32, **common, **dict(TREE_DEFAULTS, **params))
     if kind == "forest":
