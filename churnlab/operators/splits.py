@@ -6,7 +6,9 @@ sort: ``repartitionByRange`` on (class, hash, tiebreak) spreads every class --
 and any hot group of identical rows -- over all partitions; each partition then
 numbers its rows, and a table of (partition, class) counts, at most
 partitions x classes rows, turns local positions into class ranks.  No window
-is partitioned by the class, so a binary label never runs on two tasks.
+is partitioned by the class, so a binary label never runs on two tasks.  The
+ordered rows are checkpointed once, so the counts and the rows that use them
+see the same partitions even after a retry.
 
 Exact copies share the hash; the tiebreak among them is their position in the
 input, which only decides *which* copy lands where, so the result as a
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from churnlab import preset
 from churnlab.functions.columns import row_hash
 from churnlab.operators.stages import lookup
+from churnlab.session import ensure_checkpoint_dir
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -35,6 +38,11 @@ def class_ranks(df: DataFrame, class_col: str, identity: Sequence[str], seed: in
     keyed = df.withColumns({"_h": row_hash(seed, *identity), "_tie": F.monotonically_increasing_id()})
     ordered = (keyed.repartitionByRange(n, class_col, "_h", "_tie")
                .sortWithinPartitions(class_col, "_h", "_tie"))
+    # Ranks come from partition numbering, and both the per-partition counts and the rows that
+    # use them must see the very same partitions; a re-run shuffle may be coalesced differently.
+    # So the ordered rows are written once to the shared checkpoint folder and read from there.
+    ensure_checkpoint_dir(spark)
+    ordered = ordered.checkpoint(eager=True)
     pos = ordered.withColumn("_m", F.monotonically_increasing_id())
     pos = pos.withColumns({"_pid": F.shiftright("_m", LOCAL_BITS),
                            "_loc": F.col("_m").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1))})

@@ -29,6 +29,8 @@ from churnlab.sources import storage
 from churnlab.sources.tables import read_table, table_path, write_table
 
 IDENTITY = (preset.KEY, preset.EXTRACTED_AT)
+# Part of the prepared-table key, so tables written by an older layout of this job are never reused.
+LAYOUT_VERSION = 2
 
 
 @dataclass
@@ -97,7 +99,8 @@ def fingerprint(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def prepared_dir(spark: SparkSession, folder: str, seed: int = preset.SEED) -> str:
-    return work_path(spark, "prepared", f"{fingerprint(spark, folder, 'employee_records')}_{seed}")
+    key = f"{fingerprint(spark, folder, 'employee_records')}_{seed}_v{LAYOUT_VERSION}"
+    return work_path(spark, "prepared", key)
 
 
 def load_or_prepare(spark: SparkSession, folder: str, seed: int = preset.SEED) -> tuple[DataFrame, dict]:

@@ -147,3 +147,18 @@ def test_gbt_pipeline_shap_is_additive_and_round_trips(spark, tmp_path_factory):
     assert a == b
     imp = models.importances(model)
     assert [f for f, _ in imp] == feats and sum(v for _, v in imp) == pytest.approx(1.0)
+
+
+def test_class_ranks_are_a_permutation_per_class(spark, medium):
+    # rows read from a table and exploded into classes: every class must get the positions
+    # 0..n-1 exactly once, however the shuffles are planned
+    rows = spark.read.parquet(f"{medium}/employee_records.parquet").select("EmployeeID", "extracted_at")
+    rows = rows.where(F.col("EmployeeID") % 19 == 0)
+    df = rows.withColumn("cls", F.explode(F.sequence(F.lit(0), F.lit(4))))
+    ranked = splits.class_ranks(df, "cls", ["EmployeeID", "extracted_at", "cls"], seed=42)
+    st = ranked.groupBy("cls").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("_rank").alias("d"),
+                                   F.min("_rank").alias("lo"), F.max("_rank").alias("hi"),
+                                   F.max("_class_rows").alias("rows")).collect()
+    assert len(st) == 5
+    for r in st:
+        assert (r["d"], r["lo"], r["hi"], r["rows"]) == (r["n"], 0, r["n"] - 1, r["n"])
