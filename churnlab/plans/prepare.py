@@ -128,10 +128,17 @@ def load_or_prepare(spark: SparkSession, folder: str, seed: int = preset.SEED) -
     return spark.read.parquet(os.path.join(out, "splits")), report
 
 
+_PREPARATIONS: dict = {}
+
+
 def load_preparation(spark: SparkSession, folder: str, seed: int = preset.SEED) -> PipelineModel:
-    """The saved preparation stages for a folder (prepared first if needed)."""
+    """The saved preparation stages for a folder (prepared first if needed), loaded once per session."""
     load_or_prepare(spark, folder, seed)
-    return PipelineModel.load(os.path.join(prepared_dir(spark, folder, seed), "preparation"))
+    path = os.path.join(prepared_dir(spark, folder, seed), "preparation")
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _PREPARATIONS:
+        _PREPARATIONS[key] = PipelineModel.load(path)
+    return _PREPARATIONS[key]
 
 
 def model_features(prepared: DataFrame) -> list:

@@ -71,8 +71,14 @@ def model_dir(spark: SparkSession, run_id: str) -> str:
     return work_path(spark, "runs", "artefacts", run_id)
 
 
+# Loaded models by (application, path): a saved model does not change while it is in use, and
+# loading a few hundred trees takes seconds, so each session loads it once.
+_LOADED: dict = {}
+
+
 def save_model(spark: SparkSession, model: models.FittedModel, path: str, input_rows: DataFrame) -> None:
     """Save the pipeline, the input schema, five sample input rows and the feature names."""
+    _LOADED.pop((spark.sparkContext.applicationId, path), None)
     model.pipeline.write().overwrite().save(os.path.join(path, "model"))
     input_rows.limit(5).write.mode("overwrite").parquet(os.path.join(path, "input_example"))
     storage.write_json(spark, os.path.join(path, "meta.json"), {
@@ -85,9 +91,13 @@ def load_model(spark: SparkSession, path: str) -> models.FittedModel:
     meta_path = os.path.join(path, "meta.json")
     if not storage.exists(spark, meta_path):
         raise FileNotFoundError(f"no saved model at {path}")
-    meta = storage.read_json(spark, meta_path)
-    pipe = PipelineModel.load(os.path.join(path, "model"))
-    return models.FittedModel(pipe, meta["features"], meta["kind"], meta.get("params", {}), meta["n_prep"])
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        meta = storage.read_json(spark, meta_path)
+        pipe = PipelineModel.load(os.path.join(path, "model"))
+        _LOADED[key] = models.FittedModel(pipe, meta["features"], meta["kind"], meta.get("params", {}),
+                                          meta["n_prep"])
+    return _LOADED[key]
 
 
 def saved_schema(spark: SparkSession, path: str) -> T.StructType:
