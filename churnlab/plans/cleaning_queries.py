@@ -6,6 +6,8 @@ returns a DataFrame; the work runs when the caller acts on it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from churnlab.session import work_path
 from churnlab.sources.tables import read_csv, read_table, write_csv
 
 RECORDS = "employee_records"
+log = logging.getLogger(__name__)
 
 
 def employee_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,9 +33,14 @@ def department_attrition_after_cleaning(spark: SparkSession, folder: str) -> Dat
 
 
 def clean_table(spark: SparkSession, folder: str, write_snapshot: bool = True) -> DataFrame:
-    """Cleaned workbook rows; writes the pre-outlier snapshot to the shared folder."""
+    """Cleaned workbook rows; writes the pre-outlier snapshot to the shared folder and reports
+    the dropped and repaired columns (and, at INFO level, the rows each filter removes)."""
     snapshot = work_path(spark, "snapshots", "pre_outlier") if write_snapshot else None
-    return run_clean_table(employee_records(spark, folder), snapshot_path=snapshot).table
+    result = run_clean_table(employee_records(spark, folder), snapshot_path=snapshot)
+    log.info("sparse columns dropped: %s; repaired as quoted numbers: %s", result.dropped_sparse, result.repaired)
+    if log.isEnabledFor(logging.INFO):
+        log.info("rows per filter: %s", result.filter_counts())
+    return result.table
 
 
 def drop_sparse_columns(spark: SparkSession, folder: str, limit: float = preset.SPARSE_LIMIT) -> DataFrame:

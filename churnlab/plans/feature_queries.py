@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from churnlab.plans.clean import clean_table
 from churnlab.sources.tables import read_table
 
 ENGINEERED_COLUMNS = list(features.FEATURE_INPUTS) + [preset.TARGET]
+log = logging.getLogger(__name__)
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,9 +22,10 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The attrition feature set and 0/1 label for every cleaned row."""
+    """The attrition feature set and 0/1 label for every cleaned row (added and skipped features are logged)."""
     cleaned = clean_table(_records(spark, folder)).table
-    featured, _ = prep.engineer(cleaned)
+    featured, model = prep.engineer(cleaned)
+    log.info("features added: %s; skipped for missing inputs: %s", model.added(), model.skipped())
     return featured.select(preset.KEY, *ENGINEERED_COLUMNS)
 
 
@@ -33,8 +37,9 @@ def quantile_bins(spark: SparkSession, folder: str, column: str = "DistanceFromH
 
 def approx_quantile_bins(spark: SparkSession, folder: str, column: str = "DistanceFromHome") -> DataFrame:
     """DistanceFromHome bins at approximate quartiles (rank error well inside 1% of rows)."""
-    binned, _ = features.quantile_bins(_records(spark, folder), column, "DistanceGroup",
-                                       exact=False, accuracy=10000)
+    binned, edges = features.quantile_bins(_records(spark, folder), column, "DistanceGroup",
+                                           exact=False, accuracy=10000)
+    log.info("approximate %s quartile edges used: %s", column, edges)
     return binned.select(preset.KEY, F.col(column).cast("double"), "DistanceGroup")
 
 
