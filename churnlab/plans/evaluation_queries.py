@@ -164,3 +164,32 @@ def query_run_results(spark: SparkSession, folder: str, experiment: str | None =
     """Tracked runs with their visible parameters and latest metrics."""
     return runs.run_overview(read_table(spark, folder, "model_runs"), read_table(spark, folder, "run_params"),
                              read_table(spark, folder, "run_metrics"), experiment)
+
+
+def metric_records(bundle_df: DataFrame, groups=("run_id", "split")) -> DataFrame:
+    """The bundle as run metric rows: run_id, metric_key (prefixed 'test_' on the test split), value."""
+    names = ["cutoff", "f1_score", "accuracy", "balanced_accuracy", "precision", "recall", "roc_auc"]
+    long = bundle_df.unpivot(list(groups), names, "metric", "metric_value")
+    key = F.when(F.col("split") == "test", F.concat(F.lit("test_"), F.col("metric"))).otherwise(F.col("metric"))
+    return long.select("run_id", "split", key.alias("metric_key"), "metric_value")
+
+
+def record_metrics_bundle(spark: SparkSession, folder: str, out: str, cutoff=preset.DEFAULT_CUTOFF) -> str:
+    """Write every run's headline metrics as metric rows under ``out`` (replacing them)."""
+    metric_records(metrics_bundle(spark, folder, cutoff)).write.mode("overwrite").parquet(out)
+    return out
+
+
+def write_model_comparison(spark: SparkSession, folder: str, out: str, cutoff: float = preset.DEFAULT_CUTOFF,
+                           positive: int = 1) -> str:
+    """Write the comparison table the evaluation dashboard reads."""
+    compare_models(spark, folder, cutoff, positive).write.mode("overwrite").parquet(out)
+    return out
+
+
+def write_evaluation(spark: SparkSession, folder: str, out: str, cutoff: float = preset.DEFAULT_CUTOFF) -> str:
+    """Write the scored rows and the per-group confusion counts, report and AUC under ``out``."""
+    res = evaluate(_scored(spark, folder), GROUPS, cutoff)
+    for name, df in [("rows", res.rows), ("confusion", res.confusion), ("report", res.report), ("auc", res.auc)]:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    return out

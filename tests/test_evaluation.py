@@ -129,3 +129,11 @@ def test_scored_set_drops_nan_null_and_repeats(spark):
     assert ev.scored_set(df).count() == 2
     preds = [r["prediction"] for r in ev.apply_cutoff(df, 0.4).orderBy("EmployeeID").collect()]
     assert preds == [1, 1, None, None, 1, 0]
+
+
+def test_metric_records_prefix_test_split(spark):
+    from churnlab.plans.evaluation_queries import bundle, metric_records
+    df = scored(spark, [0, 1, 0, 1], [0.2, 0.7, 0.6, 0.9]).unionByName(
+        scored(spark, [0, 1], [0.1, 0.8], split="train"))
+    recs = {(r["split"], r["metric_key"]) for r in metric_records(bundle(df, ["run_id", "split"], 0.5)).collect()}
+    assert ("test", "test_roc_auc") in recs and ("train", "roc_auc") in recs and len(recs) == 14
