@@ -88,6 +88,16 @@ MODEL_NAMES = {"xgboost": "gbt", "gbt": "gbt", "boostedtrees": "gbt", "decisiont
                "tree": "tree", "randomforest": "forest", "randomforrest": "forest", "forest": "forest"}
 
 
+# Part of every saved model's key: models trained by an older layout of this code are not reused.
+MODEL_LAYOUT_VERSION = 2
+
+
+def settings_key(kind: str) -> dict:
+    """What, besides the data and explicit parameters, defines a fitted model of this kind."""
+    defaults = {"gbt": GBT_DEFAULTS, "tree": TREE_DEFAULTS, "forest": FOREST_DEFAULTS}[kind]
+    return {"defaults": defaults, "version": MODEL_LAYOUT_VERSION}
+
+
 def model_kind(name: str) -> str:
     """'gbt', 'tree' or 'forest' for a model name; both spellings of the forest are accepted."""
     key = name.replace("_", "").replace(" ", "").lower()

@@ -114,7 +114,8 @@ def default_model(spark: SparkSession, folder: str, kind: str = "gbt", params: d
                   seed: int = preset.SEED) -> tuple[models.FittedModel, TrainingData, str]:
     """The model ``train_*`` fits for a folder: loaded when saved before, else trained and saved."""
     data = training_data(spark, folder, seed)
-    rid = run_id_for("default", prep.prepared_dir(spark, folder, seed), kind, params or {}, seed)
+    rid = run_id_for("default", prep.prepared_dir(spark, folder, seed), kind, params or {}, seed,
+                     models.settings_key(kind))
     path = model_dir(spark, rid)
     if storage.exists(spark, os.path.join(path, "meta.json")):
         return load_model(spark, path), data, rid
