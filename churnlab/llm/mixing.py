@@ -4,7 +4,7 @@ Every document is first given its source's repetition rate.  The whole part is
 taken as it is; the fractional part is an inclusion probability.  The cube method
 moves these probabilities along directions that leave both the expected number of
 documents and the expected number of words unchanged, until each is 0 or 1 but for
-a couple per block; those are settled over the whole source in the same way.
+a few per block; those are settled over the whole source in the same way.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from churnlab.llm.texts import same, stored, with_text_hash
 WEIGHTS = (5.0, 2.0, 1.0)
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 10_000
+LANDING = 12
 _SETTLED = 1e-9
 
 
@@ -37,48 +39,49 @@ def share_out(sizes: list[int], weights: Iterable[float], total: float, most: fl
     return targets
 
 
-def _step(active: list[list], chance: random.Random, keep_count: bool = True) -> None:
-    """Move the probabilities of up to three units [probability, size, ...] to the edge of the unit cube, unbiased.
+def _step(active: list[list], chance: random.Random) -> None:
+    """Move three units [probability, size] to the edge of the unit cube, unbiased.
 
-    The direction is orthogonal to the sizes and, with ``keep_count``, to the vector of ones.
+    The direction is orthogonal to the sizes and to the vector of ones.
     """
-    sizes = [u[1] for u in active]
-    if keep_count and len(active) == 3:
-        a, b, c = sizes
-        way = (c - b, a - c, b - a) if max(sizes) > min(sizes) else (1, -1, 0)
-    elif len(active) == 2:
-        way = (sizes[1], -sizes[0]) if any(sizes) else (1, -1)
-    else:
-        way = (1,) + (0,) * (len(active) - 1)
+    a, b, c = (u[1] for u in active)
+    way = (c - b, a - c, b - a) if max(a, b, c) > min(a, b, c) else (1, -1, 0)
     ahead = min(((1 - u[0]) if w > 0 else u[0]) / abs(w) for u, w in zip(active, way) if w)
     back = min((u[0] if w > 0 else (1 - u[0])) / abs(w) for u, w in zip(active, way) if w)
     move = ahead if chance.random() * (ahead + back) < back else -back
     for u, w in zip(active, way):
         u[0] += move * w
+        if min(u[0], 1 - u[0]) < _SETTLED:
+            u[0] = float(round(u[0]))
+
+
+def _land(units: list[list], chance: random.Random) -> None:
+    """Settle a few units together: of all choices that meet their expected words best, one by its likelihood."""
+    p, size = np.array(units, float).T
+    taken = (np.arange(1 << len(units))[:, None] >> np.arange(len(units))) & 1
+    gap = np.abs(taken @ size - p @ size)
+    near = np.flatnonzero(gap <= gap.min() + 0.001 * (p @ size))
+    odds = np.exp(taken[near] @ np.log(p / (1 - p)) - np.abs(np.log(p / (1 - p))).sum())
+    chosen = near[min(np.searchsorted(np.cumsum(odds), chance.random() * odds.sum()), len(near) - 1)]
+    for unit, t in zip(units, taken[chosen]):
+        unit[0] = float(t)
 
 
 def cube_sample(units: list[list], chance: random.Random, land: bool) -> None:
-    """Settle units [probability, size, ...] in place, largest sizes first; without ``land`` at most two stay open.
+    """Settle units [probability, size] in place.
 
-    Landing gives up the document count first, then the words, when no direction keeps both.
+    The largest ones are left for the landing, where rounding them can be made good among
+    themselves.  Without ``land`` they and at most two others stay open.
     """
+    units = sorted((u for u in units if 0 < u[0] < 1), key=lambda u: -u[1])
     active: list[list] = []
-
-    def retire() -> None:
-        for u in active:
-            if min(u[0], 1 - u[0]) < _SETTLED:
-                u[0] = float(round(u[0]))
-        active[:] = [u for u in active if 0 < u[0] < 1]
-
-    for unit in sorted(units, key=lambda u: -u[1]):
+    for unit in units[LANDING:]:
         active.append(unit)
-        retire()
         while len(active) == 3:
             _step(active, chance)
-            retire()
-    while land and active:
-        _step(active, chance, keep_count=False)
-        retire()
+            active = [u for u in active if 0 < u[0] < 1]
+    if land and units:
+        _land(units[:LANDING] + active, chance)
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

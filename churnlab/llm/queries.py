@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from churnlab.llm import (
     decontamination,
     exact_dedup,
+    language_model,
     languages,
     licenses,
     mixing,
     near_dedup,
+    passages,
     quality,
     toxicity,
 )
@@ -92,3 +94,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.learn_languages(docs.filter(~held_out()).select("text", "lang"))
     found = languages.identify_languages(docs.select("doc_id", "text"), model, keep=["doc_id"])
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "mixture")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of the documents that are not held out."""
+    out = held_out(folds=7, fold=2)
+    scored = language_model.score_texts(table(spark, folder, "documents").select("doc_id", "text"), ~out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "n_bytes", "bits_per_byte")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that stand earlier in the corpus are cut out."""
+    cut = passages.remove_repeated_passages(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
