@@ -285,8 +285,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     split a character).  A null text is empty and a null id the smallest; of rows that share an id the
     smaller text hash comes first, and equal rows are one document.
     """
+    # both joins below read these same columns, so Spark shuffles the texts once and reuses them
     texts = with_text_hash(docs, text_col).select(
-        F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(_SMALLEST)).alias("doc"), "text_hash",
+        F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(_SMALLEST)).alias("doc"), "text_hash",
         F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary").alias("data"))
     keys = ["doc", "text_hash"]
 
@@ -316,9 +317,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in batch.column(1).to_pylist()], pa.int64()),
                  pa.array(removed, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())],
-                names=[id_col, "n_bytes", "removed", "kept"])
+                names=["doc", "n_bytes", "removed", "kept"])
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    out = texts.join(by_document(spans, "start", "stop"), keys, "left").select("id", "data", "spans").mapInArrow(
-        cut, f"`{id_col}` {id_type}, n_bytes long, removed array<array<long>>, kept binary")
-    return out.withColumn("n_removed", F.col("n_bytes") - F.length("kept"))
+    out = texts.join(by_document(spans, "start", "stop"), keys, "left").select("doc", "data", "spans").mapInArrow(
+        cut, "doc long, n_bytes long, removed array<array<long>>, kept binary")
+    id_ = F.nullif("doc", F.lit(_SMALLEST)).cast(docs.schema[id_col].dataType).alias(id_col)
+    return out.select(id_, "n_bytes", "removed", "kept", (F.col("n_bytes") - F.length("kept")).alias("n_removed"))
