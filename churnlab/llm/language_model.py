@@ -22,7 +22,7 @@ from churnlab.llm.texts import TEXT, stored
 
 DEPTH = 5
 TOP = 2  # contexts up to this length are few, and are finished on the driver
-HEAD_WORDS = 300_000
+HEAD_WORDS = 150_000
 BROADCAST_GRAMS = 4_000_000
 END = b"\n"  # the end of a text; words hold no white space
 _SPACE = 32
@@ -219,6 +219,18 @@ def score_words(words: DataFrame, bytes_: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.first("n").alias("n"), F.sum("score").alias("score")))
 
 
+def _frequent(words: DataFrame, most: int) -> int:
+    """The smallest count that at most ``most`` words reach."""
+    sizes = words.filter("n > 0").groupBy("n").count().orderBy(F.desc("n"))
+    total, least = 0, None
+    for row in sizes.toLocalIterator():
+        total += row["count"]
+        if total > most:
+            break
+        least = row.n
+    return 1 << 62 if least is None else least
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text as a sequence of tokens: its words, A-Z lower-cased, then one end.
 
@@ -236,7 +248,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     bytes_ = stored(byte_model(words, learned))
     end_score = bytes_.filter(F.col("code") == END_CODE).first().score
     scored = stored(score_words(words, bytes_))
-    head = scored.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
+    head = scored.filter(F.col("n") >= _frequent(words, HEAD_WORDS)).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(
         (dict(zip(head.word.map(bytes), range(len(head)))), head.n.to_numpy(), head.score.to_numpy()))
     id_type = texts.schema["id"].dataType.simpleString()
