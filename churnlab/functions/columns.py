@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus sign, digits, optional point and digits.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -52,7 +52,7 @@ def repair_quoted_number(c: str | Column, low: float = 1.0, high: float = 5.0,
     otherwise the result is NULL.
     """
     c = col_of(c)
-    stripped = F.btrim(F.btrim(F.trim(c), F.lit('"')), F.lit("'"))
+    stripped = F.btrim(F.btrim(F.btrim(c, F.lit(" \t\n\r\f\v")), F.lit('"')), F.lit("'"))
     repaired = parse_plain_number(stripped)
     if check_range:
         repaired = F.when(repaired.between(low, high), repaired)

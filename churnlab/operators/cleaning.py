@@ -213,7 +213,7 @@ def modified_z_score(df: DataFrame, column: str = "MonthlyIncome", threshold: fl
     st = RobustStats.fit(df, [column])
     z = modified_z(column, st.median.get(column), st.mad.get(column))
     return df.select(key, F.col(column).cast("double").alias("value"), z.alias("modified_z"),
-                     F.coalesce(F.abs(z) > F.lit(float(threshold)), F.lit(False)).alias("anomaly"))
+                     F.coalesce((F.abs(z) > F.lit(float(threshold))) & ~F.isnan(z), F.lit(False)).alias("anomaly"))
 
 
 def outlier_flags(stats: RobustStats, cols: Sequence[str], threshold: float) -> dict:
@@ -221,7 +221,7 @@ def outlier_flags(stats: RobustStats, cols: Sequence[str], threshold: float) ->
     flags = {}
     for c in cols:
         z = modified_z(c, stats.median.get(c), stats.mad.get(c))
-        flags[c] = F.coalesce(F.abs(z) > F.lit(float(threshold)), F.lit(False))
+        flags[c] = F.coalesce((F.abs(z) > F.lit(float(threshold))) & ~F.isnan(z), F.lit(False))
     return flags
 
 

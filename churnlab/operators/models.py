@@ -79,7 +79,8 @@ class ScaleAndFillModel(StandardScaleModel):
 # Shallow boosting, chosen on the validation split.
 GBT_DEFAULTS = {"maxIter": 150, "maxDepth": 2, "stepSize": 0.1, "subsamplingRate": 1.0,
                 "minInstancesPerNode": 10, "featureSubsetStrategy": "all"}
-ROWS_PER_PARTITION = 200_000
+# Fitted trees depend on how rows are laid out, so the layout is fixed; raise it for very large training tables.
+FIT_PARTITIONS = 16
 TREE_DEFAULTS = {"maxDepth": 30, "minInstancesPerNode": 1, "minInfoGain": 0.0, "impurity": "gini"}
 FOREST_DEFAULTS = {"numTrees": 100, "maxDepth": 30, "minInstancesPerNode": 1,
                    "featureSubsetStrategy": "sqrt", "bootstrap": True, "impurity": "gini"}
@@ -89,7 +90,7 @@ MODEL_NAMES = {"xgboost": "gbt", "gbt": "gbt", "boostedtrees": "gbt", "decisiont
 
 
 # Part of every saved model's key: models trained by an older layout of this code are not reused.
-MODEL_LAYOUT_VERSION = 2
+MODEL_LAYOUT_VERSION = 3
 
 
 def settings_key(kind: str) -> dict:
@@ -172,12 +173,16 @@ def fit_model(train: DataFrame, features: Sequence[str], indicators: Sequence[st
     """
     features = list(features)
     numeric, _ = split_features(features, indicators)
-    stats = {r["column_name"]: [r["mean"], r["scale"]] for r in fit_scaling(train, numeric).collect()} if numeric else {}
+    # rounded, so that the order in which partial sums arrive leaves no trace
+    stats = {r["column_name"]: [v if v is None else float(f"{v:.12g}") for v in (r["mean"], r["scale"])]
+             for r in fit_scaling(train, numeric).collect()} if numeric else {}
     scaler = ScaleAndFillModel({"columns": numeric, "stats": stats})
     assembler = VectorAssembler(inputCols=features, outputCol=FEATURES_COL, handleInvalid="keep")
     clf = classifier(kind, params, seed, label, weight)
     head = PipelineModel([scaler, assembler])
-    data = sized_for_training(head.transform(train).select(FEATURES_COL, label, *([weight] if weight else [])))
+    used = [*features, label, *([weight] if weight else [])]
+    placed = laid_out_for_training(train.select(*[F.col(f"`{c}`") for c in dict.fromkeys(used)]))
+    data = head.transform(placed).select(FEATURES_COL, *used[len(features):]).persist()
     try:
         fitted = clf.fit(data)
     finally:
@@ -186,21 +191,15 @@ def fit_model(train: DataFrame, features: Sequence[str], indicators: Sequence[st
                        dict(params or {}), len(prep_stages))
 
 
-def sized_for_training(df: DataFrame) -> DataFrame:
-    """Persist the assembled rows in about one partition per 200k rows.
+def laid_out_for_training(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """The training rows in an order that depends on their values alone.
 
-    Tree learners run several jobs per tree level; with small data, many tiny
-    partitions only add scheduling overhead, while large data keeps its
-    parallelism.
+    Rows are dealt out by a hash of their values and sorted by it, so the same rows
+    give the same model however the input was partitioned.
     """
-    rows = df.persist().count()
-    target = max(1, min(df.rdd.getNumPartitions(), -(-rows // ROWS_PER_PARTITION)))
-    if target < df.rdd.getNumPartitions():
-        sized = df.coalesce(target).persist()
-        sized.count()
-        df.unpersist()
-        return sized
-    return df
+    place = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return (df.withColumn("_place", place).repartition(partitions, "_place").sortWithinPartitions("_place")
+            .drop("_place"))
 
 
 def importances(model: FittedModel) -> list[tuple[str, float]]:

@@ -270,7 +270,8 @@ def correlation_matrix(df: DataFrame, variables: dict) -> DataFrame:
     labels = df.sparkSession.createDataFrame(
         [(k, names[i], names[j]) for k, (i, j) in enumerate(pairs)], "pair int, row_var string, col_var string")
     denom = F.sqrt(F.col("sxx") * F.col("syy"))
-    corr = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom)
+    corr = F.when((F.col("n") >= 2) & (denom > 0),
+                  F.when(F.col("row_var") == F.col("col_var"), 1.0).otherwise(F.col("sxy") / denom))
     # one row per pair on both sides: the label table is tiny and broadcast
     return (moments.join(F.broadcast(labels), "pair")
             .select("row_var", "col_var", corr.alias("corr"), F.col("n").cast("bigint").alias("n")))

@@ -101,7 +101,8 @@ def clean_table(raw: DataFrame, settings: CleanSettings | None = None,
     sparse, quoted = cleaning.first_pass(raw, s.sparse_limit, text_cols)
     dropped = [c for c in sparse if c not in (s.key, s.label)]
     t1 = raw.drop(*dropped)
-    repaired = [c for c in quoted if c in t1.columns]
+    # the satisfaction score is a number by definition, whatever its text holds
+    repaired = [c for c in text_cols if c in t1.columns and (c in quoted or c == preset.SATISFACTION)]
     low, high = s.repair_range
     t2 = cleaning.repair_quoted_numeric(t1, repaired, low, high)
 

@@ -15,7 +15,7 @@ from churnlab import preset
 from churnlab.functions.columns import repair_quoted_number
 from churnlab.operators import cleaning
 from churnlab.plans.clean import clean_table as run_clean_table, leaver_share_by_group
-from churnlab.session import work_path
+from churnlab.session import fresh_path, work_path
 from churnlab.sources.tables import read_csv, read_table, write_csv
 
 RECORDS = "employee_records"
@@ -34,12 +34,11 @@ def department_attrition_after_cleaning(spark: SparkSession, folder: str) -> Dat
 
 def clean_table(spark: SparkSession, folder: str, write_snapshot: bool = True) -> DataFrame:
     """Cleaned workbook rows; writes the pre-outlier snapshot to the shared folder and reports
-    the dropped and repaired columns (and, at INFO level, the rows each filter removes)."""
+    the dropped and repaired columns and the rows each filter removes."""
     snapshot = work_path(spark, "snapshots", "pre_outlier") if write_snapshot else None
     result = run_clean_table(employee_records(spark, folder), snapshot_path=snapshot)
     log.info("sparse columns dropped: %s; repaired as quoted numbers: %s", result.dropped_sparse, result.repaired)
-    if log.isEnabledFor(logging.INFO):
-        log.info("rows per filter: %s", result.filter_counts())
+    log.info("rows per filter: %s", result.filter_counts())
     return result.table
 
 
@@ -118,8 +117,8 @@ def encode_label(spark: SparkSession, folder: str, mode: str = "lenient") -> Dat
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the workbook rows as a header CSV stage (replacing it) and read them back typed."""
+    """Write the workbook rows as a header CSV stage and read them back typed."""
     df = employee_records(spark, folder)
-    path = work_path(spark, "stages", "employee_records_csv")
+    path = fresh_path(spark, "stages", "employee_records_csv")
     write_csv(df, path)
     return read_csv(spark, path, df.schema)

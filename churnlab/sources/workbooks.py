@@ -41,7 +41,8 @@ def column_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{NS}t"))
+    """Plain text or rich-text runs; phonetic guides are not part of the cell's text."""
+    return "".join(t.text or "" for t in [*el.findall(f"{NS}t"), *el.findall(f"{NS}r/{NS}t")])
 
 
 def first_sheet_name(zf: zipfile.ZipFile) -> str:
@@ -79,16 +80,20 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
             if el.tag != f"{NS}row":
                 continue
             cells = {}
+            at = -1
             for c in el.iter(f"{NS}c"):
+                # a cell without a reference follows the one before it
+                at = column_index(c.get("r")) if c.get("r") else at + 1
                 kind = c.get("t")
-                if kind == "inlineStr":
-                    val = _text(c)
+                inline = c.find(f"{NS}is")
+                if kind == "inlineStr" and inline is not None:
+                    val = _text(inline)
                 else:
                     v = c.find(f"{NS}v")
                     if v is None:
                         continue
                     val = shared[int(v.text)] if kind == "s" else v.text
-                cells[column_index(c.get("r"))] = val
+                cells[at] = val
             width = max(cells) + 1 if cells else 0
             rows.append([cells.get(i) for i in range(width)])
             el.clear()

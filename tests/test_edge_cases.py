@@ -210,3 +210,22 @@ def test_selection_helpers(spark):
     assert [r["id"] for r in selection.head_tail(many, ["id"], 3, tail=True).collect()] == [9, 8, 7]
     top = selection.top_k(many.withColumn("name", F.col("id").cast("string")), "s", "name", 2).collect()
     assert [(r["rank"], r["id"]) for r in top] == [(1, 2), (2, 5)]
+
+
+def test_quoted_numbers_trim_all_white_space(spark):
+    from churnlab.functions.columns import repair_quoted_number
+    cases = [("\t3 ", 3.0), ("9\n", None), ('"4"\n', 4.0), ("three", None), (" '2' ", 2.0), ("3.0", 3.0)]
+    got = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string").select(
+        "i", repair_quoted_number("t").alias("v")).orderBy("i").collect()
+    assert [r.v for r in got] == [v for _, v in cases]
+
+
+def test_fit_does_not_depend_on_partitions(spark):
+    from churnlab.operators import models
+    rows = [(float(i % 17), float(i % 5), int((i * 7) % 11 < 4)) for i in range(400)]
+    df = spark.createDataFrame(rows, "x double, y double, target int")
+    scores = []
+    for n in (1, 4, 8):
+        model = models.fit_model(df.repartition(n), ["x", "y"], [], "forest", {"numTrees": 5, "maxDepth": 5})
+        scores.append(sorted((r.x, r.y, r[models.PROB]) for r in model.score(df, keep=["x", "y"]).collect()))
+    assert scores[0] == scores[1] == scores[2]
