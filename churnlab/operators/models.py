@@ -80,7 +80,7 @@ class ScaleAndFillModel(StandardScaleModel):
 GBT_DEFAULTS = {"maxIter": 150, "maxDepth": 2, "stepSize": 0.1, "subsamplingRate": 1.0,
                 "minInstancesPerNode": 10, "featureSubsetStrategy": "all"}
 # Fitted trees depend on how rows are laid out, so the layout is fixed; raise it for very large training tables.
-FIT_PARTITIONS = 16
+FIT_PARTITIONS = 4
 TREE_DEFAULTS = {"maxDepth": 30, "minInstancesPerNode": 1, "minInfoGain": 0.0, "impurity": "gini"}
 FOREST_DEFAULTS = {"numTrees": 100, "maxDepth": 30, "minInstancesPerNode": 1,
                    "featureSubsetStrategy": "sqrt", "bootstrap": True, "impurity": "gini"}
