@@ -5,25 +5,31 @@ tree of contexts, the last 0 to ``DEPTH`` bytes of the token, with a
 Krichevsky-Trofimov estimate at every node.  A node weighs its own estimate
 against those of its longer contexts by how well each codes the corpus, so all
 depths are mixed.  The trees are built from counts of all training documents.
+
+Before its first byte a token's context is the kind of text it stands in, such as
+its language.  A text's kind follows from its words, and naming it is part of the score.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.llm.samples import labelled_sample
 from churnlab.llm.texts import TEXT, stored
 
-DEPTH = 5
+DEPTH = 6
 TOP = 2  # contexts up to this length are few, and are finished on the driver
 HEAD_WORDS = 150_000
 BROADCAST_GRAMS = 4_000_000
+SAMPLE_ROWS = 20_000
+KINDS, TELLING_WORDS = 8, 2_000
 END = b"\n"  # the end of a text; words hold no white space
 _SPACE = 32
 
@@ -55,19 +61,14 @@ def chance_of_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the words and the space after each, with the ``DEPTH`` bytes before it; and the number for each word.
 
+    A word's first byte is its kind of text, which fills the context before the word.
     The byte itself is the lowest of a number's bytes and the one before it the next.
     """
-    gap = bytes([_SPACE]) * DEPTH
-    data = np.frombuffer(bytes(8) + gap + gap.join(words) + gap, np.uint8)
-    ends = np.flatnonzero((data[7:] != _SPACE) | (data[6:-1] != _SPACE))
-    codes = np.ndarray((len(data) - 7,), ">u8", data.tobytes(), 0, (1,))[ends].astype(np.int64)
-    codes = codes & ((1 << 8 * (DEPTH + 1)) - 1)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    skip = len(codes) - int(sizes.sum())  # numbers that end in the padding
-    return codes[skip:], sizes
-
-
-END_CODE = int.from_bytes(bytes([_SPACE]) * DEPTH + END, "big")
+    data = bytes(8) + b"".join([w[:1] * DEPTH + w[1:] + b" " for w in words])
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.arange(1, int(sizes.sum()) + 1) + DEPTH * np.repeat(np.arange(1, len(words) + 1), sizes)
+    codes = np.ndarray((len(data) - 7,), ">u8", data, 0, (1,))[ends].astype(np.int64)
+    return codes & ((1 << 8 * (DEPTH + 1)) - 1), sizes
 
 
 def subtrees(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
@@ -129,29 +130,62 @@ def _arrays(*columns, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) if not isinstance(c, pa.Array) else c for c in columns], names=names)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """From ``text`` bytes and ``learn`` to every distinct word and its count in the texts to learn from."""
+def telling_words(labelled: DataFrame, text_col: str, kind_col: str, sample_rows: int = SAMPLE_ROWS) -> dict[bytes, int]:
+    """Frequent words that hardly occur outside one kind of text, with the kind's number from 1.
+
+    Learned from about ``sample_rows`` labelled texts at most; kinds beyond the ``KINDS`` most frequent are passed over.
+    """
+    sample = labelled_sample(labelled, text_col, kind_col, sample_rows)
+    names = [r.label for r in sample.groupBy("label").count().orderBy(F.desc("count"), "label").limit(KINDS).collect()]
+    if not names:
+        return {}
+    uses = sample.select(F.array_position(F.array(*map(F.lit, names)), F.col("label")).alias("kind"),
+                         F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word"))
+    counted = uses.filter("kind > 0 and word <> ''").groupBy("word", "kind").agg(F.count("*").alias("n"))
+    words = counted.groupBy("word").agg(F.sum("n").alias("n"), F.max(F.struct("n", "kind")).alias("most"))
+    told = words.filter("most.n >= 0.9 * n").orderBy(F.desc("n"), "word").limit(TELLING_WORDS).select("word", "most.kind")
+    return {r.word.encode(): r.kind for r in told.collect()}
+
+
+def kind_of(words: list[bytes], telling: dict[bytes, int]) -> bytes:
+    """The kind that most of a text's telling words speak for, as one byte; zero if it has none."""
+    votes = Counter(map(telling.get, words))
+    votes.pop(None, None)
+    return bytes([max(votes, key=lambda k: (votes[k], -k), default=0)])
+
+
+def count_words(texts: DataFrame, telling: dict[bytes, int]) -> DataFrame:
+    """From ``text`` bytes and ``learn`` to every distinct ``word`` of every kind of text, text ends included.
+
+    A word has its kind as first byte.  ``n`` is its count in the texts of that kind to learn from, ``total`` that in all
+    of them, and ``first`` marks one kind of each word.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts: dict[bytes, Counter] = defaultdict(Counter)
 
         def out() -> pa.RecordBatch:
-            made = _arrays(pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64()), names=["word", "n"])
+            made = _arrays(pa.array([kind + w for kind, c in counts.items() for w in c], pa.binary()),
+                           pa.array([n for c in counts.values() for n in c.values()], pa.int64()), names=["word", "n"])
             counts.clear()
             return made
 
         for batch in batches:
             for text, learn in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = (text.as_py() or b"").lower().split()
-                counts.update(words if learn else dict.fromkeys(words, 0))
-                if len(counts) > 500_000:
+                kind = kind_of(words, telling)
+                words.append(END)
+                counts[kind].update(words if learn else dict.fromkeys(words, 0))
+                if sum(map(len, counts.values())) > 500_000:
                     yield out()
         yield out()
 
-    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    kinds = Window.partitionBy(F.expr("substring(word, 2)"))  # a row for each kind at most
+    return (texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            .select("word", "n", F.sum("n").over(kinds).alias("total"), (F.min("word").over(kinds) == F.col("word")).alias("first")))
 
 
-def byte_model(words: DataFrame, texts_learned: int) -> DataFrame:
+def byte_model(words: DataFrame) -> DataFrame:
     """From word counts to ``code`` and ``score``: the log10 chance of every byte that occurs after its context."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +195,7 @@ def byte_model(words: DataFrame, texts_learned: int) -> DataFrame:
             n = np.bincount(place, np.repeat(batch.column(1).to_numpy(), sizes), len(code))
             yield _arrays(code, n, names=["code", "n"])
 
-    end = words.sparkSession.createDataFrame([(END_CODE, float(texts_learned))], "code long, n double")
-    counted = words.mapInArrow(grams, "code long, n double").union(end).groupBy("code").agg(F.sum("n").alias("n"))
+    counted = words.select("word", "n").mapInArrow(grams, "code long, n double").groupBy("code").agg(F.sum("n").alias("n"))
     tail = F.shiftright("code", 8).bitwiseAND((1 << 8 * TOP) - 1)
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,18 +238,18 @@ def byte_model(words: DataFrame, texts_learned: int) -> DataFrame:
 
 
 def score_words(words: DataFrame, bytes_: DataFrame) -> DataFrame:
-    """Append each word's ``score``, the sum over its bytes and the space after it."""
+    """From ``word``, ``n`` and ``total`` to these and each word's ``score``, the sum over its bytes and the space after it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, sizes = spelled(batch.column(0).to_pylist())
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            yield _arrays(*batch.columns, pa.ListArray.from_arrays(ends, pa.array(codes)), names=["word", "n", "codes"])
+            yield _arrays(*batch.columns, pa.ListArray.from_arrays(ends, pa.array(codes)), names=["word", "n", "total", "codes"])
 
     known = F.broadcast(bytes_) if bytes_.count() <= BROADCAST_GRAMS else bytes_  # else Spark shuffles both sides
-    return (words.mapInArrow(run, "word binary, n long, codes array<long>")
-            .select("word", "n", F.explode("codes").alias("code")).join(known, "code")
-            .groupBy("word").agg(F.first("n").alias("n"), F.sum("score").alias("score")))
+    return (words.select("word", "n", "total").mapInArrow(run, "word binary, n long, total long, codes array<long>")
+            .select("word", "n", "total", F.explode("codes").alias("code")).join(known, "code")
+            .groupBy("word").agg(F.first("n").alias("n"), F.first("total").alias("total"), F.sum("score").alias("score")))
 
 
 def _frequent(words: DataFrame, most: int) -> int:
@@ -231,26 +264,28 @@ def _frequent(words: DataFrame, most: int) -> int:
     return 1 << 62 if least is None else least
 
 
-def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
+                kind_col: str | None = None) -> DataFrame:
     """Log10 probability of every text as a sequence of tokens: its words, A-Z lower-cased, then one end.
 
-    Learns from the rows for which ``learn`` holds.  Returns one row per input row: the
+    Learns from the rows for which ``learn`` holds.  ``kind_col`` labels kinds of text that differ in their words, such as
+    languages; it is read of a sample of those rows only, and scores depend on the text alone.  Returns one row per input row: the
     id, ``learned``, ``n_tokens``, ``n_known`` (tokens seen in training), ``n_bytes`` (spelled,
     with one separator a token), ``train_tokens``, ``base_score`` (word frequencies with
     one added), ``score`` and ``bits_per_byte``.  A null text is empty and has only its end.
     """
     texts = docs.select(F.col(f"`{text_col}`").cast("binary").alias(TEXT), F.coalesce(learn, F.lit(False)).alias("learned"),
                         F.col(f"`{id_col}`").alias("id"))
-    learned = texts.filter("learned").count()
-    words = stored(count_words(texts.select(TEXT, "learned")))
-    total = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    train_tokens, distinct = (total.n or 0) + learned, total.distinct + (learned > 0)
-    bytes_ = stored(byte_model(words, learned))
-    end_score = bytes_.filter(F.col("code") == END_CODE).first().score
-    scored = stored(score_words(words, bytes_))
+    telling = {} if kind_col is None else telling_words(docs.filter(learn), text_col, kind_col)
+    words = stored(count_words(texts.select(TEXT, "learned"), telling))
+    total = words.agg(F.sum("n").alias("n"), F.count_if(F.col("first") & (F.col("total") > 0)).alias("distinct")).first()
+    train_tokens, distinct = total.n or 0, total.distinct
+    ends = {bytes(r.word[:1]): r.n for r in words.filter(F.expr("substring(word, 2)") == F.lit(END)).collect()}  # one a kind
+    naming = {kind: float(np.log10((n + 0.5) / (sum(ends.values()) + 0.5 * len(ends)))) for kind, n in ends.items()}
+    scored = stored(score_words(words, stored(byte_model(words))))
     head = scored.filter(F.col("n") >= _frequent(words, HEAD_WORDS)).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (dict(zip(head.word.map(bytes), range(len(head)))), head.n.to_numpy(), head.score.to_numpy()))
+        (dict(zip(head.word.map(bytes), range(len(head)))), head.total.to_numpy(), head.score.to_numpy()))
     id_type = texts.schema["id"].dataType.simpleString()
     names = ["row", "id", "learned", "word", "n", "bytes", "known", "base", "score"]
 
@@ -263,18 +298,21 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             sums, rare_row, rare_word, rare_n = [], [], [], []
             for text in batch.column(0):
                 row += 1
-                tokens = Counter((text.as_py() or b"").lower().split())
-                places = np.fromiter((number.get(w, -1) for w in tokens), np.int64, len(tokens))
+                words = (text.as_py() or b"").lower().split()
+                kind = kind_of(words, telling)
+                size = sum(map(len, words)) + len(words) + 1
+                tokens = Counter(words)
+                tokens[END] = 1
+                places = np.fromiter((number.get(kind + w, -1) for w in tokens), np.int64, len(tokens))
                 n = np.fromiter(tokens.values(), np.int64, len(tokens))
-                size = sum(map(len, tokens.elements())) + int(n.sum()) + 1
                 for word, times, place in zip(tokens, n.tolist(), places.tolist()):
                     if place < 0:
                         rare_row.append(row)
-                        rare_word.append(word)
+                        rare_word.append(kind + word)
                         rare_n.append(times)
                 at, times = places[places >= 0], n[places >= 0]
-                sums.append((row, b"\n%d" % row, int(n.sum()) + 1, size, int(times[counts[at] > 0].sum()) + (learned > 0),
-                             float(times @ base[at]) + np.log10(learned + 1.0), float(times @ scores[at]) + end_score))
+                sums.append((row, b"\n%d" % row, int(n.sum()), size, int(times[counts[at] > 0].sum()),
+                             float(times @ base[at]), float(times @ scores[at]) + naming[kind]))
             rows, keys, n, size, known, first, second = map(list, zip(*sums)) if sums else [[]] * 7
             yield _arrays(pa.array(rows, pa.int64()), batch.column(2), batch.column(1), pa.array(keys, pa.binary()),
                           pa.array(n, pa.int64()), pa.array(size, pa.int64()), pa.array(known, pa.int64()),
@@ -286,7 +324,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     parts = texts.mapInArrow(run, f"row long, id {id_type}, learned boolean, word binary, n long, bytes long, known long, "
                                   "base double, score double")
-    looked = scored.select("word", F.col("n").alias("seen"), F.col("score").alias("word_score"))
+    looked = scored.select("word", F.col("total").alias("seen"), F.col("score").alias("word_score"))
     whole = F.col("learned").isNotNull()
     joined = parts.join(looked, "word", "left").select(
         "row", "id", "learned", "bytes", F.when(whole, F.col("n")).alias("n"),

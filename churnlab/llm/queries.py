@@ -99,7 +99,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a model of the documents that are not held out."""
     out = held_out(folds=7, fold=2)
-    scored = language_model.score_texts(table(spark, folder, "documents").select("doc_id", "text"), ~out)
+    scored = language_model.score_texts(table(spark, folder, "documents").select("doc_id", "text", "lang"), ~out, kind_col="lang")
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "n_bytes", "bits_per_byte")
 

@@ -245,10 +245,10 @@ def test_language_model_counts_and_chances(spark, docs, rows):
 
 
 def test_byte_chances_add_up_to_one(spark):
-    words = spark.createDataFrame([(bytearray(b"abab"), 5), (bytearray(b"abba"), 3), *[(bytearray(b"ab" + bytes([c]).strip(b" ")), 0) for c in range(256)]],
+    words = spark.createDataFrame([(bytearray(b"\1abab"), 5), (bytearray(b"\1abba"), 3), *[(bytearray(b"\1ab" + bytes([c]).strip(b" ")), 0) for c in range(256)]],
                                   "word binary, n long")
-    model = {r.code: r.score for r in language_model.byte_model(words, 4).collect()}
-    after = int.from_bytes(b"   ab", "big") << 8
+    model = {r.code: r.score for r in language_model.byte_model(words).collect()}
+    after = int.from_bytes(b"\1" * (language_model.DEPTH - 2) + b"ab", "big") << 8
     assert abs(sum(10 ** model[after + c] for c in range(256)) - 1) < 1e-5
 
 
