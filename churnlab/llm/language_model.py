@@ -27,7 +27,6 @@ from churnlab.llm.texts import TEXT, stored
 DEPTH = 6
 TOP = 2  # contexts up to this length are few, and are finished on the driver
 HEAD_WORDS = 150_000
-BROADCAST_GRAMS = 4_000_000
 SAMPLE_ROWS = 20_000
 KINDS, TELLING_WORDS = 8, 2_000
 END = b"\n"  # the end of a text; words hold no white space
@@ -246,9 +245,8 @@ def score_words(words: DataFrame, bytes_: DataFrame) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield _arrays(*batch.columns, pa.ListArray.from_arrays(ends, pa.array(codes)), names=["word", "n", "total", "codes"])
 
-    known = F.broadcast(bytes_) if bytes_.count() <= BROADCAST_GRAMS else bytes_  # else Spark shuffles both sides
     return (words.select("word", "n", "total").mapInArrow(run, "word binary, n long, total long, codes array<long>")
-            .select("word", "n", "total", F.explode("codes").alias("code")).join(known, "code")
+            .select("word", "n", "total", F.explode("codes").alias("code")).join(bytes_, "code")
             .groupBy("word").agg(F.first("n").alias("n"), F.first("total").alias("total"), F.sum("score").alias("score")))
 
 
