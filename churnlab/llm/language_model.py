@@ -29,6 +29,7 @@ TOP = 2  # contexts up to this length are few, and are finished on the driver
 HEAD_WORDS = 150_000
 SAMPLE_ROWS = 20_000
 KINDS, TELLING_WORDS = 8, 2_000
+SENT_CODES = 8_000_000  # 12 bytes each
 END = b"\n"  # the end of a text; words hold no white space
 _SPACE = 32
 
@@ -237,15 +238,37 @@ def byte_model(words: DataFrame) -> DataFrame:
 
 
 def score_words(words: DataFrame, bytes_: DataFrame) -> DataFrame:
-    """From ``word``, ``n`` and ``total`` to these and each word's ``score``, the sum over its bytes and the space after it."""
+    """From ``word``, ``n`` and ``total`` to these and each word's ``score``, the sum over its bytes and the space after it.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Up to ``SENT_CODES`` byte chances are sent to every task; more are joined with the words' bytes.
+    """
+
+    fields = "word binary, n long, total long"
+    words = words.select("word", "n", "total")
+    if bytes_.count() <= SENT_CODES:
+        table = bytes_.select("code", F.col("score").cast("float")).toArrow()
+        code, score = (table.column(i).to_numpy() for i in range(2))
+        order = np.argsort(code)
+        shared = words.sparkSession.sparkContext.broadcast((code[order], score[order]))
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, scores = shared.value
+            for batch in batches:
+                if len(batch):
+                    codes, sizes = spelled(batch.column(0).to_pylist())
+                    each = scores[np.searchsorted(known, codes)].astype(float)
+                    yield _arrays(*batch.columns, np.add.reduceat(each, np.cumsum(sizes) - sizes),
+                                  names=["word", "n", "total", "score"])
+
+        return words.mapInArrow(look_up, f"{fields}, score double")
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, sizes = spelled(batch.column(0).to_pylist())
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield _arrays(*batch.columns, pa.ListArray.from_arrays(ends, pa.array(codes)), names=["word", "n", "total", "codes"])
 
-    return (words.select("word", "n", "total").mapInArrow(run, "word binary, n long, total long, codes array<long>")
+    return (words.mapInArrow(spell, f"{fields}, codes array<long>")
             .select("word", "n", "total", F.explode("codes").alias("code")).join(bytes_, "code")
             .groupBy("word").agg(F.first("n").alias("n"), F.first("total").alias("total"), F.sum("score").alias("score")))
 

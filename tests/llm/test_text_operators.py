@@ -252,6 +252,17 @@ def test_byte_chances_add_up_to_one(spark):
     assert abs(sum(10 ** model[after + c] for c in range(256)) - 1) < 1e-5
 
 
+def test_word_scores_looked_up_or_joined(spark, monkeypatch):
+    words = spark.createDataFrame([(bytearray(w), n, n) for w, n in [(b"\1cat", 3), (b"\1car", 1), (b"\2cat", 0), (b"\2\n", 2)]],
+                                  "word binary, n long, total long")
+    chances = language_model.byte_model(words)
+    sent = {bytes(r.word): r.score for r in language_model.score_words(words, chances).collect()}
+    monkeypatch.setattr(language_model, "SENT_CODES", 0)
+    joined = {bytes(r.word): r.score for r in language_model.score_words(words, chances).collect()}
+    assert len(sent) == 4 and sent.keys() == joined.keys()
+    assert all(abs(sent[w] - joined[w]) < 1e-5 for w in sent)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.drop_exact_copies(none).count() == near_dedup.drop_near_copies(none).count() == 0
