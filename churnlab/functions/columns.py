@@ -19,6 +19,11 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def named(column: str) -> Column:
+    """The column with exactly this name, whatever characters (full stops, backticks) it holds."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN means missing: turn it into SQL NULL."""
     c = col_of(c)

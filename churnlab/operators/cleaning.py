@@ -115,8 +115,8 @@ def detect_quoted_numeric(df: DataFrame, cols: Sequence[str] | None = None,
 
 
 def first_pass(df: DataFrame, limit: float, quote_candidates: Sequence[str],
-               parse_limit: float = 0.5) -> tuple[list[str], list[str]]:
-    """Sparse columns and quoted-number columns from a single aggregate over the table."""
+               parse_limit: float = 0.5) -> tuple[list[str], list[str], int]:
+    """Sparse columns, quoted-number columns and the row count from a single aggregate over the table."""
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(is_missing(F.col(c), _is_floating(df, c))).alias(f"_n{i}") for i, c in enumerate(cols)]
@@ -130,7 +130,7 @@ def first_pass(df: DataFrame, limit: float, quote_candidates: Sequence[str],
     sparse = [c for i, c in enumerate(cols) if rows and row[f"_n{i}"] / rows > limit]
     quoted = [c for i, c in enumerate(quote_candidates)
               if row[f"_qh{i}"] and row[f"_qn{i}"] and row[f"_qp{i}"] / row[f"_qn{i}"] > parse_limit]
-    return sparse, quoted
+    return sparse, quoted, rows
 
 
 def quoted_numeric_columns(df: DataFrame, cols: Sequence[str] | None = None) -> list[str]:

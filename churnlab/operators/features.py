@@ -46,6 +46,14 @@ def cross(a: str, b: str, numeric_b: bool = False, numeric_a: bool = False) -> F
     return F.concat(left, F.lit("_"), right)
 
 
+NOISE_LEVEL = "EmployeeEngagementLevel" + preset.NOISE_SUFFIX
+
+
+def is_noise(column: str) -> bool:
+    """True for a noise column and for the indicators of the noise level."""
+    return column.endswith(preset.NOISE_SUFFIX) or column.startswith(NOISE_LEVEL)
+
+
 def add_noise_columns(df: DataFrame, seed: int = preset.SEED,
                       identity: Sequence[str] = (preset.KEY, preset.EXTRACTED_AT)) -> DataFrame:
     """Four seeded noise columns (suffix ``_dummy``) used to check that models ignore noise.
@@ -65,7 +73,7 @@ def add_noise_columns(df: DataFrame, seed: int = preset.SEED,
     return df.withColumns({
         "WorkLifeBalanceScore_dummy": (F.floor(u("worklife") * 5) + 1).cast("int"),
         "WorkPlaceSatisfactionScore_dummy": (F.floor(u("workplace") * 5) + 1).cast("int"),
-        "EmployeeEngagementLevel_dummy": F.when(level < 0.4, "High").when(level < 0.8, "Medium").otherwise("Low"),
+        NOISE_LEVEL: F.when(level < 0.4, "High").when(level < 0.8, "Medium").otherwise("Low"),
         "TrainingOpportunitiesBool_dummy": u("training") < F.lit(0.4),
     })
 

@@ -23,13 +23,12 @@ from pyspark.ml.classification import (
     GBTClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab import preset
-from churnlab.functions.columns import repair_quoted_number
+from churnlab.functions.columns import named, repair_quoted_number
 from churnlab.operators import cleaning, evaluation
 from churnlab.operators.features import StandardScaleModel, fit_scaling
 from churnlab.operators.stages import StateModel, StateTransformer
@@ -70,16 +69,33 @@ class ScaleAndFillModel(StandardScaleModel):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         st = self.get_state()["stats"]
-        return df.withColumns({c: F.coalesce((F.col(c).cast("double") - F.lit(m)) / F.lit(s), F.lit(0.0))
+        return df.withColumns({c: F.coalesce((named(c).cast("double") - F.lit(m)) / F.lit(s), F.lit(0.0))
                                for c, (m, s) in st.items() if m is not None})
 
 
+class FeatureVector(StateTransformer):
+    """Puts the named inputs, in order, into one vector column.
+
+    Inputs are found by their exact names, so an indicator may be named after any
+    level text, full stops included; a missing value becomes NaN.
+    """
+
+    def __init__(self, inputs: Sequence[str] = ()):
+        super().__init__({"inputs": list(inputs)})
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        values = [F.coalesce(named(c).cast("double"), F.lit(float("nan"))) for c in self.get_state()["inputs"]]
+        return df.withColumn(FEATURES_COL, array_to_vector(F.array(*values)))
+
+
 # --- classifiers ----------------------------------------------------------
 
 # Shallow boosting, chosen on the validation split.
 GBT_DEFAULTS = {"maxIter": 150, "maxDepth": 2, "stepSize": 0.1, "subsamplingRate": 1.0,
                 "minInstancesPerNode": 10, "featureSubsetStrategy": "all"}
-# Fitted trees depend on how rows are laid out, so the layout is fixed; raise it for very large training tables.
+# Fitted trees depend on how rows are laid out, so the layout never follows the data or the cluster.
+# Session setting for the number of partitions; choose it so that one partition fits an executor core.
+FIT_PARTITIONS_SETTING = "spark.churnlab.fitPartitions"
 FIT_PARTITIONS = 4
 TREE_DEFAULTS = {"maxDepth": 30, "minInstancesPerNode": 1, "minInfoGain": 0.0, "impurity": "gini"}
 FOREST_DEFAULTS = {"numTrees": 100, "maxDepth": 30, "minInstancesPerNode": 1,
@@ -90,13 +106,18 @@ MODEL_NAMES = {"xgboost": "gbt", "gbt": "gbt", "boostedtrees": "gbt", "decisiont
 
 
 # Part of every saved model's key: models trained by an older layout of this code are not reused.
-MODEL_LAYOUT_VERSION = 3
+MODEL_LAYOUT_VERSION = 4
+
 
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions that training rows are dealt into, from the session's settings."""
+    return int(spark.conf.get(FIT_PARTITIONS_SETTING, str(FIT_PARTITIONS)))
 
-def settings_key(kind: str) -> dict:
+
+def settings_key(kind: str, partitions: int = FIT_PARTITIONS) -> dict:
     """What, besides the data and explicit parameters, defines a fitted model of this kind."""
     defaults = {"gbt": GBT_DEFAULTS, "tree": TREE_DEFAULTS, "forest": FOREST_DEFAULTS}[kind]
-    return {"defaults": defaults, "version": MODEL_LAYOUT_VERSION}
+    return {"defaults": defaults, "version": MODEL_LAYOUT_VERSION, "partitions": partitions}
 
 
 def model_kind(name: str) -> str:
@@ -163,6 +184,48 @@ def split_features(features: Sequence[str], indicators: Sequence[str]) -> tuple[
     return [f for f in features if f not in ind], [f for f in features if f in ind]
 
 
+@dataclass
+class TrainingMatrix:
+    """Assembled training rows, kept in memory so that any number of fits can share them."""
+
+    rows: DataFrame
+    head: list
+    features: list
+    label: str
+    weight: str | None = None
+
+    def vectors(self, prepared: DataFrame) -> DataFrame:
+        """Other prepared rows as vectors with their label, ready for ``score_vectors``."""
+        return PipelineModel(self.head).transform(prepared).select(FEATURES_COL, self.label)
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def training_matrix(train: DataFrame, features: Sequence[str], indicators: Sequence[str],
+                    label: str = preset.TARGET, weight: str | None = None) -> TrainingMatrix:
+    """Scale the numeric inputs on the training rows, lay the rows out and assemble them."""
+    features = list(features)
+    numeric, _ = split_features(features, indicators)
+    # rounded, so that the order in which partial sums arrive leaves no trace
+    stats = {r["column_name"]: [v if v is None else float(f"{v:.12g}") for v in (r["mean"], r["scale"])]
+             for r in fit_scaling(train, numeric).collect()} if numeric else {}
+    head = [ScaleAndFillModel({"columns": numeric, "stats": stats}), FeatureVector(features)]
+    used = [*features, label, *([weight] if weight else [])]
+    placed = laid_out_for_training(train.select(*[named(c) for c in dict.fromkeys(used)]),
+                                   fit_partitions(train.sparkSession))
+    rows = PipelineModel(head).transform(placed).select(FEATURES_COL, *used[len(features):]).persist()
+    return TrainingMatrix(rows, head, features, label, weight)
+
+
+def fit_on(matrix: TrainingMatrix, kind: str = "gbt", params: dict | None = None, seed: int = preset.SEED,
+           prep_stages: Sequence = ()) -> FittedModel:
+    """Fit one classifier on an assembled training matrix."""
+    fitted = classifier(kind, params, seed, matrix.label, matrix.weight).fit(matrix.rows)
+    return FittedModel(PipelineModel([*prep_stages, *matrix.head, fitted]), matrix.features, kind,
+                       dict(params or {}), len(prep_stages))
+
+
 def fit_model(train: DataFrame, features: Sequence[str], indicators: Sequence[str], kind: str = "gbt",
               params: dict | None = None, seed: int = preset.SEED, label: str = preset.TARGET,
               weight: str | None = None, prep_stages: Sequence = ()) -> FittedModel:
@@ -171,24 +234,16 @@ def fit_model(train: DataFrame, features: Sequence[str], indicators: Sequence[st
     ``prep_stages`` (already fitted) are put in front, so the saved pipeline
     scores raw rows; the training rows passed here are already prepared.
     """
-    features = list(features)
-    numeric, _ = split_features(features, indicators)
-    # rounded, so that the order in which partial sums arrive leaves no trace
-    stats = {r["column_name"]: [v if v is None else float(f"{v:.12g}") for v in (r["mean"], r["scale"])]
-             for r in fit_scaling(train, numeric).collect()} if numeric else {}
-    scaler = ScaleAndFillModel({"columns": numeric, "stats": stats})
-    assembler = VectorAssembler(inputCols=features, outputCol=FEATURES_COL, handleInvalid="keep")
-    clf = classifier(kind, params, seed, label, weight)
-    head = PipelineModel([scaler, assembler])
-    used = [*features, label, *([weight] if weight else [])]
-    placed = laid_out_for_training(train.select(*[F.col(f"`{c}`") for c in dict.fromkeys(used)]))
-    data = head.transform(placed).select(FEATURES_COL, *used[len(features):]).persist()
+    matrix = training_matrix(train, features, indicators, label, weight)
     try:
-        fitted = clf.fit(data)
+        return fit_on(matrix, kind, params, seed, prep_stages)
     finally:
-        data.unpersist()
-    return FittedModel(PipelineModel(list(prep_stages) + [scaler, assembler, fitted]), features, kind,
-                       dict(params or {}), len(prep_stages))
+        matrix.release()
+
+
+def score_vectors(model: FittedModel, vectors: DataFrame, label: str = preset.TARGET) -> DataFrame:
+    """Label and ``prediction_prob`` of rows that are vectors already."""
+    return model.classifier.transform(vectors).select(label, vector_to_array(F.col("probability"))[1].alias(PROB))
 
 
 def laid_out_for_training(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
@@ -197,7 +252,7 @@ def laid_out_for_training(df: DataFrame, partitions: int = FIT_PARTITIONS) -> Da
     Rows are dealt out by a hash of their values and sorted by it, so the same rows
     give the same model however the input was partitioned.
     """
-    place = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    place = F.xxhash64(*[named(c) for c in df.columns])
     return (df.withColumn("_place", place).repartition(partitions, "_place").sortWithinPartitions("_place")
             .drop("_place"))
 
@@ -211,7 +266,7 @@ def importances(model: FittedModel) -> list[tuple[str, float]]:
 
 # --- tuning ---------------------------------------------------------------
 
-# Boosted-tree search space: integer ranges inclusive.
+# Search space of each model: integer and real ranges, both ends inclusive.
 GBT_SPACE = {
     "n_estimators": (10, 200),
     "max_depth": (1, 9),
@@ -220,22 +275,25 @@ GBT_SPACE = {
     "colsample_bylevel": (0.3, 1.0),
     "min_child_weight": (1, 49),
 }
+TREE_SPACE = {"max_depth": (2, 19), "min_samples_split": (2, 19), "min_samples_leaf": (1, 9)}
+FOREST_SPACE = {"n_estimators": (10, 299), "max_depth": (2, 19), "min_samples_split": (2, 20),
+                "min_samples_leaf": (1, 10)}
+SPACES = {"gbt": GBT_SPACE, "tree": TREE_SPACE, "forest": FOREST_SPACE}
 
 
-def draw_candidates(trials: int, seed: int = preset.SEED) -> list[dict]:
-    """Seeded random candidates from the boosted-tree space."""
+def draw_candidates(trials: int, seed: int = preset.SEED, kind: str = "gbt") -> list[dict]:
+    """Seeded random candidates from the model's search space."""
     rng = random.Random(seed)
-    out = []
-    for _ in range(trials):
-        out.append({
-            "n_estimators": rng.randint(*GBT_SPACE["n_estimators"]),
-            "max_depth": rng.randint(*GBT_SPACE["max_depth"]),
-            "learning_rate": rng.uniform(*GBT_SPACE["learning_rate"]),
-            "colsample_bytree": rng.uniform(*GBT_SPACE["colsample_bytree"]),
-            "colsample_bylevel": rng.uniform(*GBT_SPACE["colsample_bylevel"]),
-            "min_child_weight": rng.randint(*GBT_SPACE["min_child_weight"]),
-        })
-    return out
+    return [{name: (rng.randint if isinstance(low, int) else rng.uniform)(low, high)
+             for name, (low, high) in SPACES[kind].items()} for _ in range(trials)]
+
+
+def candidate_params(kind: str, candidate: dict) -> dict:
+    """MLlib settings for a drawn candidate; the minimum split size has no MLlib counterpart."""
+    if kind == "gbt":
+        return gbt_params(candidate)
+    out = {"maxDepth": int(candidate["max_depth"]), "minInstancesPerNode": int(candidate["min_samples_leaf"])}
+    return dict(out, numTrees=int(candidate["n_estimators"])) if kind == "forest" else out
 
 
 def gbt_params(candidate: dict) -> dict:

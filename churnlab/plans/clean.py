@@ -11,19 +11,22 @@ Steps, each on the previous result:
 6. keep rows whose tenure columns do not exceed YearsAtCompany.
 
 Every fit is one aggregate pass whose result is a handful of numbers per
-column; applying them is a projection or filter with literals.
+column; applying them is a projection or filter with literals.  The rows of step 4
+are written once under the shared folder and read back, so the raw rows are read
+three times however many results are taken from the cleaned table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab import preset
 from churnlab.operators import cleaning, robust
+from churnlab.session import fresh_path
 from churnlab.sources.tables import write_table
 
 
@@ -53,35 +56,31 @@ class CleanResult:
     modes: dict
     robust: cleaning.RobustStats
     settings: CleanSettings
-    imputed: DataFrame = None
-    notes: dict = field(default_factory=dict)
+    raw_rows: int = 0
 
     def filter_counts(self) -> dict:
-        """Rows before and after each filter, from one pass over the imputed rows."""
+        """Rows before and after each filter, from one pass over the range-filtered rows."""
         s = self.settings
-        in_range = self._range_condition()
-        flags = cleaning.outlier_flags(self.robust, [c for c in s.numeric if c in self.imputed.columns],
+        flags = cleaning.outlier_flags(self.robust, [c for c in s.numeric if c in self.pre_outlier.columns],
                                        s.outlier_threshold)
         no_outlier = F.lit(True)
         for f in flags.values():
             no_outlier = no_outlier & ~f
         consistent = cleaning.consistency_flag(s.tenure_reference, s.tenure_checked)
-        row = self.imputed.agg(
-            F.count(F.lit(1)).alias("raw"),
-            F.count_if(in_range).alias("after_range"),
-            F.count_if(in_range & no_outlier).alias("after_outliers"),
-            F.count_if(in_range & no_outlier & consistent).alias("after_consistency"),
+        row = self.pre_outlier.agg(
+            F.count(F.lit(1)).alias("after_range"),
+            F.count_if(no_outlier).alias("after_outliers"),
+            F.count_if(no_outlier & consistent).alias("after_consistency"),
         ).first()
-        d = row.asDict()
+        d = {"raw": self.raw_rows, **row.asDict()}
         d["removed_by_range"] = d["raw"] - d["after_range"]
         d["removed_by_outliers"] = d["after_range"] - d["after_outliers"]
         d["removed_by_consistency"] = d["after_outliers"] - d["after_consistency"]
         return d
 
-    def _range_condition(self):
-        s = self.settings
-        return (F.coalesce(F.col(s.tenure_reference) > 0, F.lit(False))
-                & F.coalesce(F.col("Age") >= F.lit(s.min_age), F.lit(False)))
+    def report(self) -> dict:
+        """What the job dropped and repaired, and the rows each filter removed."""
+        return {"dropped_sparse": self.dropped_sparse, "repaired": self.repaired, "rows": self.filter_counts()}
 
 
 def pre_outlier_snapshot(pre: DataFrame, label: str = preset.LABEL,
@@ -98,7 +97,7 @@ def clean_table(raw: DataFrame, settings: CleanSettings | None = None,
     # 1 and 2, learned in one pass: sparse columns (the key and label are never dropped) and
     # text columns holding quoted numbers, among the text columns that are not categorical
     text_cols = [c for c in cleaning.string_columns(raw) if c not in set(s.categorical)]
-    sparse, quoted = cleaning.first_pass(raw, s.sparse_limit, text_cols)
+    sparse, quoted, raw_rows = cleaning.first_pass(raw, s.sparse_limit, text_cols)
     dropped = [c for c in sparse if c not in (s.key, s.label)]
     t1 = raw.drop(*dropped)
     # the satisfaction score is a number by definition, whatever its text holds
@@ -116,9 +115,11 @@ def clean_table(raw: DataFrame, settings: CleanSettings | None = None,
     modes.update({r["column_name"]: r["mode"] for r in fitted if r["column_name"] in set(categorical)})
     t3 = cleaning.apply_fills(t2, medians, modes)
 
-    # 4. range filter
-    result = CleanResult(t3, t3, dropped, repaired, medians, modes, cleaning.RobustStats(), s, imputed=t3)
-    t4 = t3.where(result._range_condition())
+    # 4. range filter; a missing value fails it
+    spark = raw.sparkSession
+    t4 = spark.read.parquet(write_table(
+        t3.where((F.col(s.tenure_reference) > 0) & (F.col("Age") >= F.lit(s.min_age))),
+        fresh_path(spark, "stages", "in_range")))
     if snapshot_path:
         write_table(pre_outlier_snapshot(t4, s.label), snapshot_path)
 
@@ -128,10 +129,7 @@ def clean_table(raw: DataFrame, settings: CleanSettings | None = None,
     # 6. tenure consistency
     t6 = cleaning.split_inconsistent(t5, s.tenure_reference, s.tenure_checked).passing
 
-    result.table = t6
-    result.pre_outlier = t4
-    result.robust = stats
-    return result
+    return CleanResult(t6, t4, dropped, repaired, medians, modes, stats, s, raw_rows)
 
 
 def leaver_share_by_group(cleaned: DataFrame, group: str = "Department", label: str = preset.LABEL,

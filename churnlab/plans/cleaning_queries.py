@@ -15,7 +15,9 @@ from churnlab import preset
 from churnlab.functions.columns import repair_quoted_number
 from churnlab.operators import cleaning
 from churnlab.plans.clean import clean_table as run_clean_table, leaver_share_by_group
-from churnlab.session import fresh_path, work_path
+from churnlab.plans.reports import report_path, write_report
+from churnlab.session import fresh_path
+from churnlab.sources import storage
 from churnlab.sources.tables import read_csv, read_table, write_csv
 
 RECORDS = "employee_records"
@@ -32,13 +34,15 @@ def department_attrition_after_cleaning(spark: SparkSession, folder: str) -> Dat
     return leaver_share_by_group(cleaned, "Department")
 
 
-def clean_table(spark: SparkSession, folder: str, write_snapshot: bool = True) -> DataFrame:
-    """Cleaned workbook rows; writes the pre-outlier snapshot to the shared folder and reports
-    the dropped and repaired columns and the rows each filter removes."""
-    snapshot = work_path(spark, "snapshots", "pre_outlier") if write_snapshot else None
-    result = run_clean_table(employee_records(spark, folder), snapshot_path=snapshot)
-    log.info("sparse columns dropped: %s; repaired as quoted numbers: %s", result.dropped_sparse, result.repaired)
-    log.info("rows per filter: %s", result.filter_counts())
+def clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned workbook rows.  Two reports are kept beside them: ``pre_outlier``, the snapshot before
+    outlier removal, and ``cleaning.json`` with the dropped and repaired columns and the rows that
+    each filter removed."""
+    result = run_clean_table(employee_records(spark, folder),
+                             snapshot_path=report_path(spark, folder, RECORDS, "pre_outlier"))
+    report = result.report()
+    storage.write_json(spark, report_path(spark, folder, RECORDS, "cleaning.json"), report)
+    log.info("cleaning: %s", report)
     return result.table
 
 
@@ -78,8 +82,13 @@ def modified_z_score(spark: SparkSession, folder: str, column: str = "MonthlyInc
 
 def filter_outliers(spark: SparkSession, folder: str,
                     threshold: float = preset.OUTLIER_THRESHOLD) -> DataFrame:
-    """Rows with no robust anomaly in any numeric workbook column."""
-    return cleaning.filter_outliers(employee_records(spark, folder), preset.NUMERIC_WORKBOOK, threshold)[0]
+    """Rows with no robust anomaly in any numeric workbook column; the rows that each column
+    flags are counted in the report ``outlier_flags``."""
+    df = employee_records(spark, folder)
+    kept, stats = cleaning.filter_outliers(df, preset.NUMERIC_WORKBOOK, threshold)
+    write_report(spark, folder, RECORDS, "outlier_flags",
+                 cleaning.outlier_drop_counts(df, preset.NUMERIC_WORKBOOK, threshold, stats))
+    return kept
 
 
 def filter_within_bounds(spark: SparkSession, folder: str, column: str = "MonthlyIncome",
@@ -89,9 +98,12 @@ def filter_within_bounds(spark: SparkSession, folder: str, column: str = "Monthl
 
 
 def consistency_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per row, whether the tenure columns stay within YearsAtCompany."""
+    """Per row, whether the tenure columns stay within YearsAtCompany; the reports ``consistency``
+    and ``inconsistent_rows`` hold the counts and the failing rows."""
     split = cleaning.split_inconsistent(employee_records(spark, folder), preset.TENURE_REFERENCE,
                                         preset.TENURE_CHECKED)
+    write_report(spark, folder, RECORDS, "consistency", split.counts())
+    write_report(spark, folder, RECORDS, "inconsistent_rows", split.failing)
     return split.flagged.select(preset.KEY, preset.EXTRACTED_AT, "passes")
 
 

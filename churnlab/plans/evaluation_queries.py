@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from churnlab import preset
 from churnlab.operators import evaluation as ev
+from churnlab.plans.reports import write_report
 from churnlab.sources import runs
 from churnlab.sources.tables import read_table
 
 GROUPS = ["run_id", "split"]
+LOG = "prediction_log"
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "prediction_log")
+    return read_table(spark, folder, LOG)
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +90,11 @@ def bundle(scored: DataFrame, groups, cutoff) -> DataFrame:
 
 
 def metrics_bundle(spark: SparkSession, folder: str, cutoff=preset.DEFAULT_CUTOFF) -> DataFrame:
-    """One row of headline metrics per run and split at a fixed or searched cutoff."""
-    return bundle(_scored(spark, folder), GROUPS, cutoff)
+    """One row of headline metrics per run and split at a fixed or searched cutoff; the report
+    ``run_metrics_<cutoff>`` holds them as metric rows."""
+    out = write_report(spark, folder, LOG, f"metrics_{cutoff}", bundle(_scored(spark, folder), GROUPS, cutoff))
+    write_report(spark, folder, LOG, f"run_metrics_{cutoff}", metric_records(out))
+    return out
 
 
 @dataclass
@@ -112,8 +117,11 @@ def evaluate(scored: DataFrame, groups, cutoff: float = preset.DEFAULT_CUTOFF,
 
 
 def evaluate_with_rows(spark: SparkSession, folder: str, cutoff: float = preset.DEFAULT_CUTOFF) -> DataFrame:
-    """Each scored row with predicted and true class (per-group tables are on the result object)."""
+    """Each scored row with predicted and true class; the counts, report and AUC of every run and
+    split are kept as the reports ``confusion``, ``classification`` and ``auc``."""
     res = evaluate(_scored(spark, folder), GROUPS, cutoff)
+    for name, table in [("confusion", res.confusion), ("classification", res.report), ("auc", res.auc)]:
+        write_report(spark, folder, LOG, name, table)
     return res.rows.select("run_id", "EmployeeID", "split", "observed_label", "prediction_prob",
                            "predicted", "correct")
 
@@ -131,15 +139,20 @@ def model_comparison(scored_test: DataFrame, runs_table: DataFrame, cutoff: floa
     auc = ev.roc_auc(scored_test, ["run_id"]).select("run_id", F.col("auc").alias("roc_auc"))
     names = runs_table.select("run_id", "model_name")
     return (cm.join(auc, "run_id", "left").join(names, "run_id", "left")
-            .select("run_id", "model_name", "roc_auc", "precision", "recall", "f1")
-            .orderBy(F.desc_nulls_last("roc_auc"), F.asc("run_id")))
+            .select("run_id", "model_name", "roc_auc", "precision", "recall", "f1"))
+
+
+def best_first(comparison: DataFrame) -> DataFrame:
+    return comparison.orderBy(F.desc_nulls_last("roc_auc"), F.asc("run_id"))
 
 
 def compare_models(spark: SparkSession, folder: str, cutoff: float = preset.DEFAULT_CUTOFF,
                    positive: int = 1) -> DataFrame:
-    """Tracked runs compared on their test predictions."""
+    """Tracked runs compared on their test predictions; the evaluation dashboard reads the
+    report ``model_comparison``."""
     test = _scored(spark, folder).where(F.col("split") == "test")
-    return model_comparison(test, read_table(spark, folder, "model_runs"), cutoff, positive)
+    table = model_comparison(test, read_table(spark, folder, "model_runs"), cutoff, positive)
+    return best_first(write_report(spark, folder, LOG, "model_comparison", table))
 
 
 def latest_records(records: DataFrame, key: str = preset.KEY, order: str = preset.EXTRACTED_AT,
@@ -172,24 +185,3 @@ def metric_records(bundle_df: DataFrame, groups=("run_id", "split")) -> DataFram
     long = bundle_df.unpivot(list(groups), names, "metric", "metric_value")
     key = F.when(F.col("split") == "test", F.concat(F.lit("test_"), F.col("metric"))).otherwise(F.col("metric"))
     return long.select("run_id", "split", key.alias("metric_key"), "metric_value")
-
-
-def record_metrics_bundle(spark: SparkSession, folder: str, out: str, cutoff=preset.DEFAULT_CUTOFF) -> str:
-    """Write every run's headline metrics as metric rows under ``out`` (replacing them)."""
-    metric_records(metrics_bundle(spark, folder, cutoff)).write.mode("overwrite").parquet(out)
-    return out
-
-
-def write_model_comparison(spark: SparkSession, folder: str, out: str, cutoff: float = preset.DEFAULT_CUTOFF,
-                           positive: int = 1) -> str:
-    """Write the comparison table the evaluation dashboard reads."""
-    compare_models(spark, folder, cutoff, positive).write.mode("overwrite").parquet(out)
-    return out
-
-
-def write_evaluation(spark: SparkSession, folder: str, out: str, cutoff: float = preset.DEFAULT_CUTOFF) -> str:
-    """Write the scored rows and the per-group confusion counts, report and AUC under ``out``."""
-    res = evaluate(_scored(spark, folder), GROUPS, cutoff)
-    for name, df in [("rows", res.rows), ("confusion", res.confusion), ("report", res.report), ("auc", res.auc)]:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-    return out

@@ -11,6 +11,7 @@ from churnlab import preset
 from churnlab.operators import cleaning, features, splits
 from churnlab.plans import prepare as prep
 from churnlab.plans.clean import clean_table
+from churnlab.plans.reports import write_report
 from churnlab.sources.tables import read_table
 
 ENGINEERED_COLUMNS = list(features.FEATURE_INPUTS) + [preset.TARGET]
@@ -66,9 +67,11 @@ def _labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str, seed: int = preset.SEED) -> DataFrame:
-    """70/15/15 train, validation and test per class, reproducible for a seed."""
-    out = splits.stratified_split(_labelled(spark, folder), preset.TARGET, prep.IDENTITY, seed)
-    return out.select(preset.KEY, preset.EXTRACTED_AT, preset.TARGET, "split")
+    """70/15/15 train, validation and test per class, reproducible for a seed; each split is a
+    partition of the report ``splits_<seed>``, which is returned."""
+    rows = _labelled(spark, folder).select(preset.KEY, preset.EXTRACTED_AT, preset.TARGET)
+    out = splits.stratified_split(rows, preset.TARGET, prep.IDENTITY, seed)
+    return write_report(spark, folder, "employee_records", f"splits_{seed}", out, ["split"])
 
 
 def stratified_folds(spark: SparkSession, folder: str, k: int = 5, seed: int = preset.SEED) -> DataFrame:
@@ -78,8 +81,11 @@ def stratified_folds(spark: SparkSession, folder: str, k: int = 5, seed: int = p
 
 
 def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Per class: rows and the weight that balances the classes."""
-    return splits.class_weights(_labelled(spark, folder), preset.TARGET)
+    """Per class: rows and the weight that balances the classes; the report ``row_weights`` holds
+    the weight of every row."""
+    rows = _labelled(spark, folder).select(preset.KEY, preset.EXTRACTED_AT, preset.TARGET)
+    write_report(spark, folder, "employee_records", "row_weights", splits.attach_class_weights(rows, preset.TARGET))
+    return splits.class_weights(rows, preset.TARGET)
 
 
 def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Preparation job: raw workbook rows to featured, encoded, split tables.
 
-In order: clean (writing the pre-outlier snapshot), check the key, add seeded
-noise columns, derive features and the 0/1 label, write the post-feature
-snapshot, one-hot encode the categoricals, split 70/15/15 per class and write
+In order: clean (writing the pre-outlier snapshot), derive features and the 0/1
+label, write the post-feature snapshot and go on from it, add seeded noise
+columns, one-hot encode the categoricals, split 70/15/15 per class and write
 the three splits as partitions of one table.
 
 The prepared table is written once under the shared folder and read back by
@@ -24,13 +24,13 @@ from churnlab import preset
 from churnlab.operators import cleaning, features, splits
 from churnlab.operators.models import FillMissingModel, QuotedNumberRepair
 from churnlab.plans.clean import CleanResult, clean_table
-from churnlab.session import work_path
+from churnlab.session import fresh_path, work_path
 from churnlab.sources import storage
 from churnlab.sources.tables import read_table, table_path, write_table
 
 IDENTITY = (preset.KEY, preset.EXTRACTED_AT)
 # Part of the prepared-table key, so tables written by an older layout of this job are never reused.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 @dataclass
@@ -43,6 +43,12 @@ class Prepared:
     encoder: features.OneHotModel
     key_unique: bool
 
+    def feature_columns(self) -> list:
+        """The prepared columns that describe a row; a key that never repeats only names it."""
+        names = [preset.TARGET, preset.EXTRACTED_AT, preset.SOURCE_FILE, "split"]
+        names += [preset.KEY] if self.key_unique else []
+        return [c for c in self.table.columns if c not in names]
+
 
 def key_is_unique(df: DataFrame, key: str) -> bool:
     """True when no key value repeats (count against distinct count)."""
@@ -58,24 +64,23 @@ def engineer(cleaned: DataFrame, exact: bool = True) -> tuple[DataFrame, feature
 
 
 def categorical_inputs(df: DataFrame) -> list:
-    """The text columns to one-hot encode: workbook categoricals and derived categoricals."""
-    return [c for c in preset.CATEGORICAL + features.CATEGORICAL_FEATURES if c in df.columns]
+    """The text columns to one-hot encode: workbook categoricals, derived ones and the noise level."""
+    return [c for c in preset.CATEGORICAL + features.CATEGORICAL_FEATURES + [features.NOISE_LEVEL]
+            if c in df.columns]
 
 
 def prepare_dataset(raw: DataFrame, out_dir: str | None = None, seed: int = preset.SEED,
                     exact: bool = True) -> Prepared:
-    """Run the whole preparation; with ``out_dir`` write snapshots and the split table there."""
-    snap = os.path.join(out_dir, "pre_outlier") if out_dir else None
-    cleaned = clean_table(raw, snapshot_path=snap)
+    """Run the whole preparation; snapshots go under ``out_dir`` (by default a new shared folder)."""
+    spark = raw.sparkSession
+    out_dir = out_dir or fresh_path(spark, "stages", "preparation")
+    cleaned = clean_table(raw, snapshot_path=os.path.join(out_dir, "pre_outlier"))
     unique = key_is_unique(cleaned.table, preset.KEY)
-    noisy = features.add_noise_columns(cleaned.table, seed)
-    featured, fmodel = engineer(noisy, exact)
-    if out_dir:
-        post = featured.drop(preset.LABEL, *[c for c in featured.columns if c.endswith(preset.NOISE_SUFFIX)])
-        write_table(post, os.path.join(out_dir, "post_features"))
-    encoder = features.OneHot(categorical_inputs(featured)).fit(featured)
-    encoded = encoder.transform(featured).drop(preset.LABEL)
-    split = splits.stratified_split(encoded, preset.TARGET, IDENTITY, seed)
+    featured, fmodel = engineer(cleaned.table, exact)
+    snapshot = write_table(featured.drop(preset.LABEL), os.path.join(out_dir, "post_features"))
+    noisy = features.add_noise_columns(spark.read.parquet(snapshot), seed)
+    encoder = features.OneHot(categorical_inputs(noisy)).fit(noisy)
+    split = splits.stratified_split(encoder.transform(noisy), preset.TARGET, IDENTITY, seed)
     return Prepared(split, cleaned, fmodel, encoder, unique)
 
 
@@ -122,6 +127,8 @@ def load_or_prepare(spark: SparkSession, folder: str, seed: int = preset.SEED) -
             "features_skipped": prepared.features.skipped(),
             "indicators": prepared.encoder.indicators(),
             "key_unique": prepared.key_unique,
+            "feature_columns": prepared.feature_columns(),
+            "filter_counts": prepared.cleaned.filter_counts(),
         }
         storage.write_json(spark, marker, report)
     report = storage.read_json(spark, marker)
@@ -145,5 +152,4 @@ def model_features(prepared: DataFrame) -> list:
     """Model inputs: every prepared column except key, label, split, noise and the tenure trio."""
     skip = {preset.KEY, preset.TARGET, preset.EXTRACTED_AT, preset.SOURCE_FILE, "split"}
     skip |= set(preset.MODEL_EXCLUDED)
-    return [c for c in prepared.columns
-            if c not in skip and not c.endswith(preset.NOISE_SUFFIX)]
+    return [c for c in prepared.columns if c not in skip and not features.is_noise(c)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlab import preset
 from churnlab.operators import cleaning, hypothesis, profiling
+from churnlab.operators.selection import head_tail
 from churnlab.plans.clean import clean_table, pre_outlier_snapshot
 from churnlab.sources.tables import read_table
 
@@ -154,4 +155,9 @@ def eda_report(spark: SparkSession, folder: str, snapshot: str = "post") -> Data
     bx = profiling.box_stats(snap, numeric, preset.LABEL)
     bl = bx.unpivot([profiling.NAME, "label"], ["q1", "median", "q3", "whisker_low", "whisker_high"], "stat", "v")
     parts.append(_section(bl, "box", F.col(profiling.NAME), F.col("stat"), F.col("v"), F.col("label")))
+    order = [preset.KEY, preset.EXTRACTED_AT]
+    for name, last in [("first_rows", False), ("last_rows", True)]:
+        rows = head_tail(snap, order, tail=last)
+        parts.append(_section(rows, name, F.col(preset.KEY), F.col(preset.EXTRACTED_AT), F.lit(None),
+                              F.to_json(F.struct(*snap.columns))))
     return reduce(DataFrame.unionByName, parts)

@@ -112,22 +112,33 @@ def raw_input_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def default_model(spark: SparkSession, folder: str, kind: str = "gbt", params: dict | None = None,
                   seed: int = preset.SEED) -> tuple[models.FittedModel, TrainingData, str]:
-    """The model ``train_*`` fits for a folder: loaded when saved before, else trained and saved."""
-    data = training_data(spark, folder, seed)
-    rid = run_id_for("default", prep.prepared_dir(spark, folder, seed), kind, params or {}, seed,
-                     models.settings_key(kind))
+    """The model ``train_default`` fits for a folder: loaded when saved before, else trained now."""
+    rid = default_model_id(spark, folder, kind, params, seed)
     path = model_dir(spark, rid)
     if storage.exists(spark, os.path.join(path, "meta.json")):
-        return load_model(spark, path), data, rid
+        return load_model(spark, path), training_data(spark, folder, seed), rid
+    return train_default(spark, folder, kind, params, seed)
+
+
+def default_model_id(spark: SparkSession, folder: str, kind: str, params: dict | None, seed: int) -> str:
+    return run_id_for("default", prep.prepared_dir(spark, folder, seed), kind, params or {}, seed,
+                      models.settings_key(kind, models.fit_partitions(spark)))
+
+
+def train_default(spark: SparkSession, folder: str, kind: str = "gbt", params: dict | None = None,
+                  seed: int = preset.SEED) -> tuple[models.FittedModel, TrainingData, str]:
+    """Train on the folder's training split and save the model for the scoring and explanation jobs."""
+    data = training_data(spark, folder, seed)
+    rid = default_model_id(spark, folder, kind, params, seed)
     model = train(data, kind, params, seed)
-    save_model(spark, model, path, raw_input_rows(spark, folder))
+    save_model(spark, model, model_dir(spark, rid), raw_input_rows(spark, folder))
     return model, data, rid
 
 
 # --- queries --------------------------------------------------------------
 
 def _test_scores(spark: SparkSession, folder: str, kind: str, params: dict | None = None) -> DataFrame:
-    model, data, _ = default_model(spark, folder, kind, params)
+    model, data, _ = train_default(spark, folder, kind, params)
     return score_split(model, data, "test").select(preset.KEY, preset.TARGET, models.PROB)
 
 
@@ -154,11 +165,9 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Score requests with the fitted model in memory and after saving and reloading it."""
-    model, data, rid = default_model(spark, folder, "gbt")
-    path = model_dir(spark, rid)
-    save_model(spark, model, path, raw_input_rows(spark, folder))
-    reloaded = load_model(spark, path)
+    """Score requests with a model just fitted, still in memory, and with its saved copy."""
+    model, _, rid = train_default(spark, folder, "gbt")
+    reloaded = load_model(spark, model_dir(spark, rid))
     requests = read_table(spark, folder, "score_requests").distinct()
     before = model.score(requests, keep=["request_id"]).withColumnRenamed(models.PROB, "prob_before")
     after = reloaded.score(requests, keep=["request_id"]).withColumnRenamed(models.PROB, "prob_after")

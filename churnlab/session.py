@@ -51,8 +51,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs "
             "that persist stages")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     return path.rstrip("/")
 
 

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """True when some path matches the glob pattern."""
+    fs, p = _fs_and_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(name, size, modification time) of every file under a path, recursively."""
     fs, p = _fs_and_path(spark, path)

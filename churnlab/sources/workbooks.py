@@ -144,6 +144,14 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType,
     return cells.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
+def load_workbooks(spark: SparkSession, folder: str, schema: T.StructType, stage: str) -> DataFrame:
+    """Decode a folder of workbooks once into a stage table, log its size and return it."""
+    read_workbooks(spark, folder, schema).write.mode("overwrite").parquet(stage)
+    loaded = spark.read.parquet(stage)
+    log_shape(loaded)
+    return loaded
+
+
 def log_shape(df: DataFrame) -> tuple[int, int]:
     """Row and column counts of a loaded table, logged."""
     n = df.count()
