@@ -1,37 +1,41 @@
 """Language-model scores by context-tree weighting.
 
-Every token is spelled byte by byte and every byte bit by bit.  Each bit has a
-tree of contexts, the last 0 to ``DEPTH`` bytes of the token, with a
-Krichevsky-Trofimov estimate at every node.  A node weighs its own estimate
+Every text is coded byte by byte and every byte bit by bit.  Each bit has a tree of
+contexts: the last 0 to ``REACH`` bytes of the running text, across words, and the
+kind of text, such as its language, once ``NEAR`` bytes are known.  A
+Krichevsky-Trofimov estimate stands at every node.  A node weighs its own estimate
 against those of its longer contexts by how well each codes the corpus, so all
 depths are mixed.  The trees are built from counts of all training documents.
 
-Before its first byte a token's context is the kind of text it stands in, such as
-its language.  A text's kind follows from its words, and naming it is part of the score.
+A text's kind follows from its words, and naming it is part of the score.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm.samples import labelled_sample
 from churnlab.llm.texts import TEXT, stored
+from churnlab.session import fresh_path
 
-DEPTH = 6
+REACH = 6
+NEAR = 2  # bytes of context before the kind of text
+DEPTH = REACH + 1
 TOP = 2  # contexts up to this length are few, and are finished on the driver
 HEAD_WORDS = 150_000
 SAMPLE_ROWS = 20_000
 KINDS, TELLING_WORDS = 8, 2_000
 SENT_CODES = 8_000_000  # 12 bytes each
+PIECE = 2_000_000  # bytes coded at a time
 END = b"\n"  # the end of a text; words hold no white space
-_SPACE = 32
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -58,17 +62,38 @@ def chance_of_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return (ones + 0.5) / (zeros + ones + 1)
 
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the words and the space after each, with the ``DEPTH`` bytes before it; and the number for each word.
+def running(words: list[bytes]) -> bytes:
+    """The text that is scored: a space after every word, then the end."""
+    return b" ".join([*words, END])
 
-    A word's first byte is its kind of text, which fills the context before the word.
-    The byte itself is the lowest of a number's bytes and the one before it the next.
+
+def spelled(texts: list[bytes], kinds: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts with its context, and the number of its text, about ``PIECE`` bytes at a time.
+
+    The byte itself is the lowest of a code's eight bytes.  The ``NEAR`` bytes before it come next,
+    then the kind of text and the bytes before those.  Zeros stand before a text.
     """
-    data = bytes(8) + b"".join([w[:1] * DEPTH + w[1:] + b" " for w in words])
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    ends = np.arange(1, int(sizes.sum()) + 1) + DEPTH * np.repeat(np.arange(1, len(words) + 1), sizes)
-    codes = np.ndarray((len(data) - 7,), ">u8", data, 0, (1,))[ends].astype(np.int64)
-    return codes & ((1 << 8 * (DEPTH + 1)) - 1), sizes
+    parts, places, sizes, held = [], [], [], 0
+
+    def coded() -> tuple[np.ndarray, np.ndarray]:
+        data, n, place = b"\0" + b"".join(parts), np.array(sizes), np.array(places)
+        at = np.arange(int(n.sum())) + REACH * np.repeat(np.arange(len(n)), n)
+        last = np.ndarray((len(data) - 7,), ">u8", data, 0, (1,))[at].astype(np.int64) & ((1 << 8 * (REACH + 1)) - 1)
+        near, place = 8 * (NEAR + 1), np.repeat(place, n)
+        return last >> near << near + 8 | np.array(kinds)[place] << near | last & ((1 << near) - 1), place
+
+    for i, text in enumerate(texts):
+        for start in range(0, len(text), PIECE):
+            part = text[start:start + PIECE]
+            parts.append(text[max(0, start - REACH):start].rjust(REACH, b"\0") + part)
+            places.append(i)
+            sizes.append(len(part))
+            held += len(part)
+            if held >= PIECE:
+                yield coded()
+                parts, places, sizes, held = [], [], [], 0
+    if parts:
+        yield coded()
 
 
 def subtrees(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
@@ -147,55 +172,59 @@ def telling_words(labelled: DataFrame, text_col: str, kind_col: str, sample_rows
     return {r.word.encode(): r.kind for r in told.collect()}
 
 
-def kind_of(words: list[bytes], telling: dict[bytes, int]) -> bytes:
-    """The kind that most of a text's telling words speak for, as one byte; zero if it has none."""
+def kind_of(words: list[bytes], telling: dict[bytes, int]) -> int:
+    """The kind that most of a text's telling words speak for; zero if it has none."""
     votes = Counter(map(telling.get, words))
     votes.pop(None, None)
-    return bytes([max(votes, key=lambda k: (votes[k], -k), default=0)])
+    return max(votes, key=lambda k: (votes[k], -k), default=0)
 
 
 def count_words(texts: DataFrame, telling: dict[bytes, int]) -> DataFrame:
-    """From ``text`` bytes and ``learn`` to every distinct ``word`` of every kind of text, text ends included.
+    """From ``text`` bytes and ``learn`` to every distinct ``word`` and its count ``n`` in the texts to learn from.
 
-    A word has its kind as first byte.  ``n`` is its count in the texts of that kind to learn from, ``total`` that in all
-    of them, and ``first`` marks one kind of each word.
+    The ends of texts are counted for each kind, as ``END`` and the kind's byte.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[bytes, Counter] = defaultdict(Counter)
+        counts: Counter = Counter()
 
         def out() -> pa.RecordBatch:
-            made = _arrays(pa.array([kind + w for kind, c in counts.items() for w in c], pa.binary()),
-                           pa.array([n for c in counts.values() for n in c.values()], pa.int64()), names=["word", "n"])
+            made = _arrays(pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64()), names=["word", "n"])
             counts.clear()
             return made
 
         for batch in batches:
             for text, learn in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = (text.as_py() or b"").lower().split()
-                kind = kind_of(words, telling)
-                words.append(END)
-                counts[kind].update(words if learn else dict.fromkeys(words, 0))
-                if sum(map(len, counts.values())) > 500_000:
+                words.append(END + bytes([kind_of(words, telling)]))
+                counts.update(words if learn else dict.fromkeys(words, 0))
+                if len(counts) > 500_000:
                     yield out()
         yield out()
 
-    kinds = Window.partitionBy(F.expr("substring(word, 2)"))  # a row for each kind at most
-    return (texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .select("word", "n", F.sum("n").over(kinds).alias("total"), (F.min("word").over(kinds) == F.col("word")).alias("first")))
+    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def byte_model(words: DataFrame) -> DataFrame:
-    """From word counts to ``code`` and ``score``: the log10 chance of every byte that occurs after its context."""
+def count_bytes(texts: DataFrame, telling: dict[bytes, int]) -> DataFrame:
+    """From ``text`` bytes and ``learn`` to every distinct ``code`` and its count ``n`` in the texts to learn from."""
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, sizes = spelled(batch.column(0).to_pylist())
-            code, place = np.unique(codes, return_inverse=True)
-            n = np.bincount(place, np.repeat(batch.column(1).to_numpy(), sizes), len(code))
-            yield _arrays(code, n, names=["code", "n"])
+            lines, kinds = [], []
+            for text in batch.column(0):
+                words = (text.as_py() or b"").lower().split()
+                lines.append(running(words))
+                kinds.append(kind_of(words, telling))
+            learn = np.array(batch.column(1).to_pylist(), float)
+            for codes, place in spelled(lines, kinds):
+                met = pa.array(codes).dictionary_encode()
+                yield _arrays(met.dictionary, np.bincount(met.indices.to_numpy(), learn[place], len(met.dictionary)), names=["code", "n"])
+
+    return texts.mapInArrow(run, "code long, n double").groupBy("code").agg(F.sum("n").alias("n"))
+
 
-    counted = words.select("word", "n").mapInArrow(grams, "code long, n double").groupBy("code").agg(F.sum("n").alias("n"))
+def byte_model(counted: DataFrame) -> DataFrame:
+    """From ``code`` and ``n`` to ``code`` and ``score``: the log10 chance of every byte that occurs after its context."""
     tail = F.shiftright("code", 8).bitwiseAND((1 << 8 * TOP) - 1)
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,8 +250,10 @@ def byte_model(words: DataFrame) -> DataFrame:
                 held = [h[cut:] for h in held]
         yield from out(*held)
 
-    grown = stored(counted.withColumn("tail", tail).repartition("tail").sortWithinPartitions("tail").select("code", "n")
-                   .mapInArrow(trees, "code long, chance array<float>, key long, zeros double, ones double, total double"))
+    path = fresh_path(counted.sparkSession, "byte_trees")  # packed columns take a third of a checkpoint's room
+    (counted.withColumn("tail", tail).repartition("tail").sortWithinPartitions("tail").select("code", "n")
+     .mapInArrow(trees, "code long, chance array<float>, key long, zeros double, ones double, total double").write.parquet(path))
+    grown = counted.sparkSession.read.parquet(path)
     short = F.col("key").bitwiseAND((1 << 8 * TOP) - 1)  # at most 65,536 rows
     top = grown.filter("key is not null").groupBy(short.alias("key")).agg(
         F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("total")).orderBy("key").toPandas()
@@ -237,40 +268,31 @@ def byte_model(words: DataFrame) -> DataFrame:
     return grown.filter("code is not null").select("code", "chance").mapInArrow(finish, "code long, score double")
 
 
-def score_words(words: DataFrame, bytes_: DataFrame) -> DataFrame:
-    """From ``word``, ``n`` and ``total`` to these and each word's ``score``, the sum over its bytes and the space after it.
-
-    Up to ``SENT_CODES`` byte chances are sent to every task; more are joined with the words' bytes.
-    """
-
-    fields = "word binary, n long, total long"
-    words = words.select("word", "n", "total")
-    if bytes_.count() <= SENT_CODES:
-        table = bytes_.select("code", F.col("score").cast("float")).toArrow()
-        code, score = (table.column(i).to_numpy() for i in range(2))
+def send_chances(chances: DataFrame) -> list[Broadcast]:
+    """Sorted codes and their scores, in as many parts as keep each within about ``SENT_CODES``; a code's remainder names its part."""
+    n = max(1, -(-chances.count() // SENT_CODES))
+    sent = []
+    for i in range(n):
+        part = chances.filter(F.pmod("code", F.lit(n)) == i).select("code", F.col("score").cast("float")).toArrow()
+        code, score = (part.column(c).to_numpy() for c in range(2))
         order = np.argsort(code)
-        shared = words.sparkSession.sparkContext.broadcast((code[order], score[order]))
+        sent.append(chances.sparkSession.sparkContext.broadcast((code[order], score[order])))
+    return sent
 
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, scores = shared.value
-            for batch in batches:
-                if len(batch):
-                    codes, sizes = spelled(batch.column(0).to_pylist())
-                    each = scores[np.searchsorted(known, codes)].astype(float)
-                    yield _arrays(*batch.columns, np.add.reduceat(each, np.cumsum(sizes) - sizes),
-                                  names=["word", "n", "total", "score"])
-
-        return words.mapInArrow(look_up, f"{fields}, score double")
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, sizes = spelled(batch.column(0).to_pylist())
-            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            yield _arrays(*batch.columns, pa.ListArray.from_arrays(ends, pa.array(codes)), names=["word", "n", "total", "codes"])
 
-    return (words.mapInArrow(spell, f"{fields}, codes array<long>")
-            .select("word", "n", "total", F.explode("codes").alias("code")).join(bytes_, "code")
-            .groupBy("word").agg(F.first("n").alias("n"), F.first("total").alias("total"), F.sum("score").alias("score")))
+def look_up(codes: np.ndarray, sent: list[Broadcast]) -> np.ndarray:
+    """The score of every code.  Of several parts, only one is in memory at a time."""
+    met = pa.array(codes).dictionary_encode()
+    distinct = met.dictionary.to_numpy()
+    order = np.argsort(distinct)
+    inorder, scores = distinct[order], np.empty(len(distinct))
+    for i, part in enumerate(sent):
+        mine = np.flatnonzero(inorder % len(sent) == i) if len(sent) > 1 else slice(None)
+        known, score = part.value
+        scores[order[mine]] = score[np.searchsorted(known, inorder[mine])]
+        if len(sent) > 1:
+            vars(part).pop("_value", None)  # read again from the executor's disk when next needed
+    return scores[met.indices.to_numpy()]
 
 
 def _frequent(words: DataFrame, most: int) -> int:
@@ -287,57 +309,61 @@ def _frequent(words: DataFrame, most: int) -> int:
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
                 kind_col: str | None = None) -> DataFrame:
-    """Log10 probability of every text as a sequence of tokens: its words, A-Z lower-cased, then one end.
+    """Log10 probability of every text as running bytes: its words, A-Z lower-cased, with a space after each, then one end.
 
     Learns from the rows for which ``learn`` holds.  ``kind_col`` labels kinds of text that differ in their words, such as
     languages; it is read of a sample of those rows only, and scores depend on the text alone.  Returns one row per input row: the
-    id, ``learned``, ``n_tokens``, ``n_known`` (tokens seen in training), ``n_bytes`` (spelled,
+    id, ``learned``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in training), ``n_bytes`` (spelled,
     with one separator a token), ``train_tokens``, ``base_score`` (word frequencies with
     one added), ``score`` and ``bits_per_byte``.  A null text is empty and has only its end.
     """
     texts = docs.select(F.col(f"`{text_col}`").cast("binary").alias(TEXT), F.coalesce(learn, F.lit(False)).alias("learned"),
                         F.col(f"`{id_col}`").alias("id"))
     telling = {} if kind_col is None else telling_words(docs.filter(learn), text_col, kind_col)
-    words = stored(count_words(texts.select(TEXT, "learned"), telling))
-    total = words.agg(F.sum("n").alias("n"), F.count_if(F.col("first") & (F.col("total") > 0)).alias("distinct")).first()
-    train_tokens, distinct = total.n or 0, total.distinct
-    ends = {bytes(r.word[:1]): r.n for r in words.filter(F.expr("substring(word, 2)") == F.lit(END)).collect()}  # one a kind
-    naming = {kind: float(np.log10((n + 0.5) / (sum(ends.values()) + 0.5 * len(ends)))) for kind, n in ends.items()}
-    scored = stored(score_words(words, stored(byte_model(words))))
-    head = scored.filter(F.col("n") >= _frequent(words, HEAD_WORDS)).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (dict(zip(head.word.map(bytes), range(len(head)))), head.total.to_numpy(), head.score.to_numpy()))
+    counted = stored(count_words(texts.select(TEXT, "learned"), telling))
+    is_end = F.expr("substring(word, 1, 1)") == F.lit(END)
+    words = counted.filter(~is_end)
+    total = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
+    ends = {r.word[1]: r.n for r in counted.filter(is_end).collect()}  # one a kind
+    n_ends = sum(ends.values())
+    train_tokens, distinct = (total.n or 0) + n_ends, total.distinct + (n_ends > 0)
+    naming = {kind: float(np.log10((n + 0.5) / (n_ends + 0.5 * len(ends)))) for kind, n in ends.items()}
+    sent = send_chances(stored(byte_model(count_bytes(texts.select(TEXT, "learned"), telling))))
+    head = words.filter(F.col("n") >= _frequent(words, HEAD_WORDS)).toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast((dict(zip(head.word.map(bytes), range(len(head)))), head.n.to_numpy()))
     id_type = texts.schema["id"].dataType.simpleString()
     names = ["row", "id", "learned", "word", "n", "bytes", "known", "base", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # frequent words are summed up here; of the others a row each goes on to be joined
-        number, counts, scores = shared.value
+        # bytes and frequent words are summed up here; of the other words a row each goes on to be joined
+        number, counts = shared.value
         base = np.log10(counts + 1.0)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            sums, rare_row, rare_word, rare_n = [], [], [], []
+            sums, rare_row, rare_word, rare_n, lines, kinds = [], [], [], [], [], []
             for text in batch.column(0):
                 row += 1
                 words = (text.as_py() or b"").lower().split()
-                kind = kind_of(words, telling)
-                size = sum(map(len, words)) + len(words) + 1
+                lines.append(running(words))
+                kinds.append(kind_of(words, telling))
                 tokens = Counter(words)
-                tokens[END] = 1
-                places = np.fromiter((number.get(kind + w, -1) for w in tokens), np.int64, len(tokens))
+                places = np.fromiter((number.get(w, -1) for w in tokens), np.int64, len(tokens))
                 n = np.fromiter(tokens.values(), np.int64, len(tokens))
                 for word, times, place in zip(tokens, n.tolist(), places.tolist()):
                     if place < 0:
                         rare_row.append(row)
-                        rare_word.append(kind + word)
+                        rare_word.append(word)
                         rare_n.append(times)
                 at, times = places[places >= 0], n[places >= 0]
-                sums.append((row, b"\n%d" % row, int(n.sum()), size, int(times[counts[at] > 0].sum()),
-                             float(times @ base[at]), float(times @ scores[at]) + naming[kind]))
-            rows, keys, n, size, known, first, second = map(list, zip(*sums)) if sums else [[]] * 7
+                sums.append((row, b"\n%d" % row, len(words) + 1, len(lines[-1]), int(times.sum()) + (n_ends > 0),
+                             float(times @ base[at]) + float(np.log10(n_ends + 1))))
+            score = np.array([naming[k] for k in kinds])
+            for codes, place in spelled(lines, kinds):
+                score += np.bincount(place, look_up(codes, sent), len(lines))
+            rows, keys, n, size, known, first = map(list, zip(*sums)) if sums else [[]] * 6
             yield _arrays(pa.array(rows, pa.int64()), batch.column(2), batch.column(1), pa.array(keys, pa.binary()),
                           pa.array(n, pa.int64()), pa.array(size, pa.int64()), pa.array(known, pa.int64()),
-                          pa.array(first, pa.float64()), pa.array(second, pa.float64()), names=names)
+                          pa.array(first, pa.float64()), pa.array(score, pa.float64()), names=names)
             none = len(rare_row)
             yield _arrays(pa.array(rare_row, pa.int64()), pa.nulls(none, batch.column(2).type), pa.nulls(none, pa.bool_()),
                           pa.array(rare_word, pa.binary()), pa.array(rare_n, pa.int64()), pa.nulls(none, pa.int64()),
@@ -345,13 +371,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     parts = texts.mapInArrow(run, f"row long, id {id_type}, learned boolean, word binary, n long, bytes long, known long, "
                                   "base double, score double")
-    looked = scored.select("word", F.col("total").alias("seen"), F.col("score").alias("word_score"))
+    looked = words.select("word", F.col("n").alias("seen"))
     whole = F.col("learned").isNotNull()
     joined = parts.join(looked, "word", "left").select(
         "row", "id", "learned", "bytes", F.when(whole, F.col("n")).alias("n"),
         F.when(whole, F.col("known")).otherwise(F.when(F.col("seen") > 0, F.col("n")).otherwise(0)).alias("known"),
-        F.when(whole, F.col("base")).otherwise(F.col("n") * F.log10(F.col("seen") + 1.0)).alias("base"),
-        F.when(whole, F.col("score")).otherwise(F.col("n") * F.col("word_score")).alias("score"))
+        F.when(whole, F.col("base")).otherwise(F.col("n") * F.log10(F.col("seen") + 1.0)).alias("base"), "score")
     summed = joined.groupBy("row").agg(F.max("id").alias(id_col), F.max("learned").alias("learned"),
                                        *[F.sum(c).alias(c) for c in ("n", "bytes", "known", "base", "score")])
     floor = float(np.log10(train_tokens + distinct + 1))

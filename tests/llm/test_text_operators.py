@@ -244,23 +244,49 @@ def test_language_model_counts_and_chances(spark, docs, rows):
     assert all(r.score < 0 for r in got)
 
 
+def counted_bytes(spark, texts):
+    """Byte counts of (text, times) pairs, as they are."""
+    counts = {}
+    for codes, place in language_model.spelled([t for t, _ in texts], [1] * len(texts)):
+        for code, i in zip(codes.tolist(), place):
+            counts[code] = counts.get(code, 0.0) + texts[i][1]
+    return spark.createDataFrame(list(counts.items()), "code long, n double")
+
+
 def test_byte_chances_add_up_to_one(spark):
-    words = spark.createDataFrame([(bytearray(b"\1abab"), 5), (bytearray(b"\1abba"), 3), *[(bytearray(b"\1ab" + bytes([c]).strip(b" ")), 0) for c in range(256)]],
-                                  "word binary, n long")
-    model = {r.code: r.score for r in language_model.byte_model(words).collect()}
-    after = int.from_bytes(b"\1" * (language_model.DEPTH - 2) + b"ab", "big") << 8
+    texts = [(b"abab", 5), (b"abba", 3), *[(b"ab" + bytes([c]), 0) for c in range(256)]]
+    model = {r.code: r.score for r in language_model.byte_model(counted_bytes(spark, texts)).collect()}
+    after = int.from_bytes(b"\1ab", "big") << 8
     assert abs(sum(10 ** model[after + c] for c in range(256)) - 1) < 1e-5
 
 
-def test_word_scores_looked_up_or_joined(spark, monkeypatch):
-    words = spark.createDataFrame([(bytearray(w), n, n) for w, n in [(b"\1cat", 3), (b"\1car", 1), (b"\2cat", 0), (b"\2\n", 2)]],
-                                  "word binary, n long, total long")
-    chances = language_model.byte_model(words)
-    sent = {bytes(r.word): r.score for r in language_model.score_words(words, chances).collect()}
-    monkeypatch.setattr(language_model, "SENT_CODES", 0)
-    joined = {bytes(r.word): r.score for r in language_model.score_words(words, chances).collect()}
-    assert len(sent) == 4 and sent.keys() == joined.keys()
-    assert all(abs(sent[w] - joined[w]) < 1e-5 for w in sent)
+def test_byte_chances_sent_in_one_or_more_parts(spark, monkeypatch):
+    chances = language_model.byte_model(counted_bytes(spark, [(b"cat car", 2), ("Ünï 漢字".encode(), 1), (b"dog", 0)])).cache()
+    known = {r.code: r.score for r in chances.collect()}
+    codes = np.array([*known, *known])
+    for most in (10 ** 6, 7):
+        monkeypatch.setattr(language_model, "SENT_CODES", most)
+        sent = language_model.send_chances(chances)
+        assert (len(sent) > 1) == (most == 7)
+        assert np.allclose(language_model.look_up(codes, sent), [*known.values()] * 2, atol=1e-5)
+
+
+def test_shuffled_words_score_lower(spark):
+    rng = random.Random(12)
+    order = "the old miller took his grain down to the river and sold it there before the first snow fell".split()
+    texts = [" ".join(order[i:] + order[:i]) for i in (rng.randrange(len(order)) for _ in range(60))]
+    mixed = [" ".join(rng.sample(t.split(), len(order))) for t in texts[:10]]
+    rows = [*enumerate(texts), *enumerate(mixed, 100)]
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id").between(10, 99)).collect()}
+    assert all(got[i].score > got[100 + i].score and abs(got[i].base_score - got[100 + i].base_score) < 1e-9 for i in range(10))
+
+
+def test_long_texts_are_coded_in_pieces(monkeypatch):
+    texts, kinds = [b"one two three \n", b"\n", b"four \n"], [1, 0, 2]
+    whole = [np.concatenate(x) for x in zip(*language_model.spelled(texts, kinds))]
+    monkeypatch.setattr(language_model, "PIECE", 4)
+    pieces = [np.concatenate(x) for x in zip(*language_model.spelled(texts, kinds))]
+    assert all((a == b).all() for a, b in zip(whole, pieces)) and len(whole[0]) == sum(map(len, texts))
 
 
 def test_empty_tables(spark):
