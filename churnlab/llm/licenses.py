@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,41 +24,77 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
-    rest = F.size(words) - 1
-    return F.array_distinct(F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest),
-                                       lambda a, b: F.concat(a, F.lit(" "), b)))
+    """Pairs of neighbouring words, in order."""
+    rest = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value computed once."""
+    return F.transform(F.array(value), then)[0]
+
 
+def _texts(values: list[str]) -> Column:
+    """A constant array of texts without line breaks."""
+    return F.split(F.lit("\n".join(values)), "\n")
 
-def license_notices(docs: DataFrame, text_col: str = "text", templates: dict[str, str] | None = None,
+
+def license_notices(docs: DataFrame, text_col: str = "text", templates: dict[str, str | list[str]] | None = None,
                     least: float = 0.8) -> DataFrame:
-    """Append ``notices``: the distinct (license, dice) pairs whose template a line or paragraph matches.
+    """Append ``notices``: the licenses whose templates match somewhere in the text, each with its best ``dice``.
 
-    Dice is twice the shared word bigrams over the bigrams of both sides.  To reach
-    ``least``, a part must have between least/(2-least) and (2-least)/least times a template's bigrams, so
-    parts and templates outside these sizes are never compared.  A null or empty text has no notices.
-    A column already named ``notices`` is replaced.
+    Dice is twice the shared word bigrams over the bigrams of both sides.  Lines, paragraphs and, for notices
+    inside other text, stretches as long as a template are compared; each counts for its closest template only.
+    To reach ``least``, a part must share least/(2-least) of a template's bigrams.  So it holds one of any
+    larger remainder of them, and texts without these marks are never compared.  A null or empty text has no
+    notices.  A column already named ``notices`` is replaced.
     """
     templates = TEMPLATES if templates is None else templates
-    one = docs.sparkSession.createDataFrame([(k, v) for k, v in templates.items()], "name string, body string")
-    sized = one.select("name", _bigrams(_words(F.col("body"))).alias("pairs")).filter("size(pairs) > 0").collect()
+    bodies = [(k, b) for k, v in templates.items() for b in ([v] if isinstance(v, str) else v)]
+    one = docs.sparkSession.createDataFrame(bodies, "name string, body string")
+    sized = [r for r in one.select("name", _bigrams(_words(F.col("body"))).alias("pairs")).collect() if r.pairs]
     if not sized:
         raise ValueError("no template has two words")
-    known = F.array(*[F.struct(F.lit(r.name).alias("license"), F.array(*map(F.lit, r.pairs)).alias("pairs"),
-                               F.lit(len(r.pairs)).alias("n")) for r in sized])
     low, high = least / (2 - least), (2 - least) / least
-    fewest, most = low * min(len(r.pairs) for r in sized), high * max(len(r.pairs) for r in sized)
+
+    def marks(pairs: list[str]) -> list[str]:
+        distinct = sorted(set(pairs), key=lambda p: (-len(p), p))  # long words are rare
+        return distinct[:int(len(distinct) * (1 - low) + 1e-9) + 1]
+
+    marked = _texts(sorted({m for r in sized for m in marks(r.pairs)}))
+    known = F.array(*[F.struct(F.lit(r.name).alias("license"), _texts(r.pairs).alias("pairs"), _texts(marks(r.pairs)).alias("marks"),
+                               F.lit(len(set(r.pairs))).alias("n")) for r in sized])
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    parts = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\R\s*\R")))
-    # repeated words can only lower the number of distinct pairs, so words bound it from above alone
-    worded = F.filter(F.transform(parts, _words), lambda w: F.size(w) - 1 >= fewest)
-    paired = F.filter(F.transform(worded, _bigrams), lambda p: F.size(p).between(fewest, most))
-
-    def matches(pairs: Column) -> Column:
-        close = F.filter(known, lambda t: F.size(pairs).between(low * t["n"], high * t["n"]))
-        scored = F.transform(close, lambda t: F.struct(
-            t["license"].alias("license"),
-            (2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + t["n"])).alias("dice")))
-        return F.filter(scored, lambda s: s["dice"] >= least)
-
-    return docs.withColumn("notices", F.array_sort(F.array_distinct(F.flatten(F.transform(paired, matches)))))
+
+    def score(pairs: Column, t: Column) -> Column:
+        dice = 2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(F.array_distinct(pairs)) + t["n"])
+        return F.struct(dice.alias("dice"), t["license"].alias("license"))
+
+    def in_parts(close: Column) -> Column:
+        parts = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\R\s*\R")))
+        paired = F.transform(parts, lambda p: F.array_distinct(_bigrams(_words(p))))
+        return F.transform(paired, lambda p: F.array_max(F.transform(
+            F.filter(close, lambda t: F.size(p).between(low * t["n"], high * t["n"])), lambda t: score(p, t))))
+
+    def in_stretches(pairs: Column, found: Column, close: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(found, F.get(pairs, i - 1)))
+
+        def closest(i: Column) -> Column:
+            def stretch(t: Column) -> Column:
+                start = i - F.array_position(t["pairs"], F.get(pairs, i - 1)).cast("int") + 1
+                return F.slice(pairs, F.greatest(start, F.lit(1)), F.size(t["pairs"]) + F.least(start - 1, F.lit(0)))
+            having = F.filter(close, lambda t: F.array_contains(t["pairs"], F.get(pairs, i - 1)))
+            return F.array_max(F.transform(having, lambda t: score(stretch(t), t)))
+        return F.transform(places, closest)
+
+    def matches(pairs: Column, found: Column) -> Column:
+        return _let(F.filter(known, lambda t: F.arrays_overlap(t["marks"], found)),
+                    lambda close: F.filter(F.concat(in_parts(close), in_stretches(pairs, found, close)), lambda s: s["dice"] >= least))
+
+    def best(all_: Column) -> Column:
+        return F.transform(F.array_sort(F.array_distinct(F.transform(all_, lambda s: s["license"]))), lambda name: F.struct(
+            name.alias("license"), F.array_max(F.transform(F.filter(all_, lambda s: s["license"] == name), lambda s: s["dice"])).alias("dice")))
+
+    none = F.array().cast("array<struct<license:string,dice:double>>")
+    return docs.withColumn("notices", _let(_bigrams(_words(text)), lambda pairs: _let(
+        F.array_intersect(pairs, marked), lambda found: F.when(F.size(found) > 0, _let(matches(pairs, found), best)).otherwise(none))))

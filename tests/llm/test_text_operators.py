@@ -181,6 +181,16 @@ def test_notices_found_with_small_changes(spark):
     assert got == {i: names for i, (_, names) in enumerate(cases)}
 
 
+def test_notices_found_inside_other_text(spark):
+    words = "river stone cloud " * 50
+    cases = [("Foo 1.2 is released under the MIT License. See the docs.", ["MIT"]),
+             (f"{words} released under\nthe MIT License {words}", ["MIT"]),
+             (f"{words} Licensed under CC BY-NC 4.0. {words}", ["CC-BY-NC-4.0"])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
+    got = {r.doc_id: [n.license for n in r.notices] for r in licenses.license_notices(docs).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_grades_are_learned(spark):
     rng = random.Random(6)
     marks = {0: "zzz###", 1: "so-so", 2: "fine"}
