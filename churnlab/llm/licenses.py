@@ -7,16 +7,65 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# short public notices, as authors put them into files; the key is the SPDX identifier
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+# usual names in short notices; the key is the SPDX identifier
+NAMES = {
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPL v3"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License", "Apache-2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2", "the GPL v2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3", "the GPL v3"],
+    "ISC": ["the ISC License"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPL v3"],
+    "MIT": ["the MIT License", "the terms of the MIT License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the MPL 2.0"],
 }
+WORDINGS = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "Available under {}.", "This work is licensed under {}."]
+
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by the
+Free Software Foundation, either version {1} of the License, or (at your option) any later version."""
+_GNU_TITLE = """GNU {0} Version {1} Copyright (C) {2} Free Software Foundation, Inc. Everyone is permitted to copy and distribute
+verbatim copies of this license document, but changing it is not allowed."""
+
+# file headers and full texts; of texts that fill pages, the title and opening
+TEXTS = {
+    "AGPL-3.0": [_GNU.format("Affero General Public License", 3), _GNU_TITLE.format("Affero General Public License", 3, "2007")],
+    "Apache-2.0": [
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+        License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"],
+    "BSD-2-Clause": [_BSD],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+                     f"{_BSD} {_NO_ENDORSEMENT}"],
+    "CC-BY-4.0": ["""Creative Commons Attribution 4.0 International Public License By exercising the Licensed Rights (defined below), You
+        accept and agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 International Public License"""],
+    "CC-BY-NC-4.0": ["""Creative Commons Attribution-NonCommercial 4.0 International Public License By exercising the Licensed Rights
+        (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons
+        Attribution-NonCommercial 4.0 International Public License"""],
+    "GPL-2.0": [_GNU.format("General Public License", 2), _GNU_TITLE.format("General Public License", 2, "1989, 1991")],
+    "GPL-3.0": [_GNU.format("General Public License", 3), _GNU_TITLE.format("General Public License", 3, "2007")],
+    "ISC": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies."""],
+    "LGPL-3.0": [_GNU.format("Lesser General Public License", 3), _GNU_TITLE.format("Lesser General Public License", 3, "2007")],
+    "MIT": ["""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+        use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
+        the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice
+        shall be included in all copies or substantial portions of the Software."""],
+    "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity that creates"],
+}
+TEMPLATES = {k: [w.format(n) for n in NAMES[k] for w in WORDINGS] + [f"SPDX-License-Identifier: {k}"] + TEXTS.get(k, []) for k in NAMES}
 
 
 def _words(text: Column) -> Column:

@@ -181,11 +181,25 @@ def test_notices_found_with_small_changes(spark):
     assert got == {i: names for i, (_, names) in enumerate(cases)}
 
 
+def test_notices_of_every_form_found(spark):
+    mit = licenses.TEXTS["MIT"][0]
+    gpl = """This program is free software; you can redistribute it and/or modify
+        it under the terms of the GNU General Public License as published by
+        the Free Software Foundation; either version {} of the License, or
+        (at your option) any later version."""
+    cases = [("Licensed under the MIT License", ["MIT"]), (f"Copyright (c) 2020 A. Writer\n\n{mit}", ["MIT"]),
+             (gpl.format(3), ["GPL-3.0"]), (gpl.format(2), ["GPL-2.0"]), (licenses.TEXTS["BSD-3-Clause"][1], ["BSD-3-Clause"]),
+             ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ["CC-BY-NC-4.0"])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
+    got = {r.doc_id: [n.license for n in r.notices] for r in licenses.license_notices(docs).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_notices_found_inside_other_text(spark):
     words = "river stone cloud " * 50
     cases = [("Foo 1.2 is released under the MIT License. See the docs.", ["MIT"]),
              (f"{words} released under\nthe MIT License {words}", ["MIT"]),
-             (f"{words} Licensed under CC BY-NC 4.0. {words}", ["CC-BY-NC-4.0"])]
+             (f"{words} {licenses.TEXTS['MIT'][0]} {words} Licensed under CC BY 4.0. {words}", ["CC-BY-4.0", "MIT"])]
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
     got = {r.doc_id: [n.license for n in r.notices] for r in licenses.license_notices(docs).collect()}
     assert got == {i: names for i, (_, names) in enumerate(cases)}
