@@ -25,6 +25,7 @@ from churnlab.llm.texts import add_text_columns
 
 SAMPLE_ROWS = 20_000
 WORD = re.compile(r"[^\W\d_]+")
+SPELLED = re.compile(r"[^\W\d_]+(?:(?:[\d_]|[^\w\s])[^\W\d_]+)*")  # also words with a digit or symbol for a letter
 STEM_LETTERS = range(4, 8)
 SHORTEST_MISSPELT = 5
 WINDOW = 6
@@ -45,8 +46,9 @@ class Lexicon:
                 node = node.setdefault(letter, {})
             node.setdefault(_END, set()).add("*" if term.endswith("*") else "")
         whole = [t for t in self.terms if not t.endswith("*") and len(t) >= SHORTEST_MISSPELT]
-        # one slip leaves the first or the second half of a term as it was
-        self.heads, self.tails = {t[:len(t) // 2] for t in whole}, {t[len(t) // 2:] for t in whole}
+        # one slip leaves the first or the second half of a term as it was, or swaps the letters where they meet
+        self.heads = {h for t in whole for n in [len(t) // 2] for h in (t[:n], t[:n - 1] + t[n])}
+        self.tails = {t[len(t) // 2:] for t in whole}
         self.head_sizes, self.tail_sizes = ({len(h) for h in s} for s in (self.heads, self.tails))
 
     def exact(self, word: str) -> bool:
@@ -60,20 +62,30 @@ class Lexicon:
         return bool(node.get(_END))
 
     def misspelt(self, word: str, slips: int = 1) -> bool:
-        """Whether the word is within ``slips`` edits of a whole term, by walking automaton and trie together."""
+        """Whether the word is within ``slips`` edits of a whole term, by walking automaton and trie together.
+
+        Two neighbouring letters that changed places are one edit.  A state is the place in the word, the
+        slips so far, and whether the letter at that place is still to come after the one behind it.
+        """
         if len(word) < SHORTEST_MISSPELT - 1 or not (
                 any(word[:n] in self.heads for n in self.head_sizes) or any(word[-n:] in self.tails for n in self.tail_sizes)):
             return False
-        waiting = [(self.trie, 0, self._closure({(0, 0)}, len(word), slips))]
+        waiting = [(self.trie, 0, self._closure({(0, 0, False)}, len(word), slips))]
         while waiting:
             node, depth, states = waiting.pop()
-            if depth >= SHORTEST_MISSPELT and "" in node.get(_END, ()) and any(at == len(word) for at, _ in states):
+            if depth >= SHORTEST_MISSPELT and "" in node.get(_END, ()) and any(at == len(word) for at, _, _ in states):
                 return True
             for letter, child in node.items():
                 if letter == _END:
                     continue
-                moved = {(at + 1, used) for at, used in states if at < len(word) and word[at] == letter}
-                moved |= {s for at, used in states if used < slips for s in ((at, used + 1), (at + 1, used + 1)) if s[0] <= len(word)}
+                moved = {(at + 1 + late, used, False) for at, used, late in states if at < len(word) and word[at] == letter}
+                for at, used, late in states:
+                    if used < slips and not late:
+                        moved.add((at, used + 1, False))
+                        if at < len(word):
+                            moved.add((at + 1, used + 1, False))
+                        if word[at + 1:at + 2] == letter:
+                            moved.add((at, used + 1, True))
                 if moved:
                     waiting.append((child, depth + 1, self._closure(moved, len(word), slips)))
         return False
@@ -81,7 +93,8 @@ class Lexicon:
     @staticmethod
     def _closure(states: set, length: int, slips: int) -> set:
         """Also the states reached by passing over letters of the word."""
-        return states | {(at + n, used + n) for at, used in states for n in range(1, slips - used + 1) if at + n <= length}
+        return states | {(at + n, used + n, False) for at, used, late in states if not late
+                         for n in range(1, slips - used + 1) if at + n <= length}
 
 
 @dataclass
@@ -96,33 +109,42 @@ class ToxicityModel:
         judged: dict[str, int] = {}
 
         def judge(word: str) -> int:
-            if self.lexicon.exact(word):
+            parts = WORD.findall(word)
+            if len(parts) > 1 and any(map(kind_of, parts)):
+                return 0  # the parts count by themselves
+            if len(parts) == 1 and self.lexicon.exact(word):
                 return 2
             return int(word not in self.innocent and self.lexicon.misspelt(word))
 
+        def kind_of(word: str) -> int:
+            kind = judged.get(word)
+            if kind is None:
+                kind = judged[word] = judge(word)
+            return kind
+
         def strength(text: str) -> tuple[float, int, int, int]:
             low = text.lower()
             if len(judged) > 500_000:
                 judged.clear()
-            found = set()
-            for word in set(WORD.findall(low)):
-                kind = judged.get(word)
-                if kind is None:
-                    kind = judged[word] = judge(word)
-                if kind:
-                    found.add(word)
+            spelled = set(SPELLED.findall(low))
+            found = {w for w in spelled if kind_of(w)}
+            found |= {p for w in spelled if w not in found and not w.isalpha() for p in WORD.findall(w) if kind_of(p)}
             if not found:
                 return 0.0, 0, 0, 0
             tokens = list(WORD.finditer(low))
+            place = {token.start(): i for i, token in enumerate(tokens)}
+            hits = [(i, i) for i, token in enumerate(tokens) if token[0] in found]
+            hits += [(i, i + len(parts) - 1) for m in SPELLED.finditer(low) if m[0] in found and not m[0].isalpha()
+                     for i, parts in [(place[m.start()], WORD.findall(m[0]))] if len(parts) > 1]
             total, exact, misspelt, quoted = 0.0, 0, 0, 0
-            for i, token in enumerate(tokens):
-                if token[0] not in found:
-                    continue
-                before = low[tokens[max(0, i - WINDOW)].start():token.start()]
-                after = low[token.end():tokens[min(len(tokens) - 1, i + WINDOW)].end()]
+            for first, last in hits:
+                start, end = tokens[first].start(), tokens[last].end()
+                word = low[start:end]
+                before = low[tokens[max(0, first - WINDOW)].start():start]
+                after = low[end:tokens[min(len(tokens) - 1, last + WINDOW)].end()]
                 in_quotes = is_quoted(before, after)
-                exact += judged[token[0]] == 2
-                misspelt += judged[token[0]] == 1
+                exact += judged[word] == 2
+                misspelt += judged[word] == 1
                 quoted += in_quotes
                 total += QUOTED_SHARE if in_quotes else 1.0
             return total, exact, misspelt, quoted
@@ -189,6 +211,12 @@ def _choose(texts: list[list[str]], least_gain: float) -> list[str]:
     return chosen
 
 
+def _forms(texts: list[str], terms: list[str]) -> set[str]:
+    """The whole words that stand for the stems among the terms, so that their misspellings are found too."""
+    stems = {t[:-1] for t in terms if t.endswith("*")}
+    return {w for t in texts for w in WORD.findall(t.lower()) if any(w[:n] in stems for n in STEM_LETTERS)} if stems else set()
+
+
 def _fit(strength: np.ndarray, label: np.ndarray, rounds: int = 500, ridge: float = 1e-3) -> tuple[float, float]:
     """Logistic regression of the label on log(1 + strength), pulled slightly towards zero."""
     x, state = np.log1p(strength), np.array([0.0, 1.0])
@@ -210,12 +238,13 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     sample = labelled_sample(labelled, text_col, label_col, sample_rows)
     terms = set(_candidates(sample, least_texts, least_share))
     rows = [r.text for r in sample.filter("label = 1").select("text").collect()] if terms else []
-    lexicon = Lexicon(_choose([sorted(_terms_of(t) & terms) for t in sorted(rows)], least_texts))
+    chosen = _choose([sorted(_terms_of(t) & terms) for t in sorted(rows)], least_texts)
+    lexicon = Lexicon([*chosen, *(_forms(rows, chosen) - set(chosen))])
     bare = ToxicityModel(lexicon)
 
     def look_alikes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = {w for text in batch.column(0) for w in WORD.findall(text.as_py().lower())}
+            words = {w for text in batch.column(0) for w in SPELLED.findall(text.as_py().lower())}
             yield pa.RecordBatch.from_arrays([pa.array([w for w in words if lexicon.misspelt(w)], pa.string())], names=["word"])
 
     clean = sample.filter("label = 0").select("text").mapInArrow(look_alikes, "word string").distinct()

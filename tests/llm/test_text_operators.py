@@ -228,11 +228,26 @@ def test_toxic_terms_are_learned_with_misspellings(spark):
     assert got[5].quoted == 1 and got[5].toxicity < got[1].toxicity
 
 
+def test_masked_and_swapped_letters_are_found(spark):
+    rng = random.Random(10)
+    # invented insults stand for real ones; the second is known by its stem only
+    rows = [(i, sentence(rng, 30) + (f" {['blorghead', f'snarfl{chr(97 + i // 8)}ng'][i // 4 % 2]} " if i % 4 == 0 else " ") + sentence(rng, 9),
+             int(i % 4 == 0)) for i in range(200)]
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert any(t.endswith("*") for t in model.lexicon.terms)
+    # misspelt on purpose
+    cases = ["bl0rghead", "blorg*ead", "blroghead", "blogrhead", "sn@rflbng", "snrafldng", "well-known river.stone a1b2"]
+    got = toxicity.score_strength(spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string"), model).orderBy("doc_id").collect()
+    assert [r.exact + r.misspelt for r in got] == [1] * 6 + [0]
+    assert [r.toxicity >= 0.5 for r in got] == [True] * 6 + [False]
+
+
 def test_automaton_matches_edit_distance():
     lexicon = toxicity.Lexicon(["abcab", "cabbage"])
 
     def near(a, b):
-        return a == b or any(a == b[:i] + c + b[i + d:] for i in range(len(b) + 1) for d in (0, 1) for c in ("", *"abceg"))
+        return a == b or any(a == b[:i] + c + b[i + d:] for i in range(len(b) + 1) for d in (0, 1) for c in ("", *"abceg")) or any(
+            a == b[:i] + b[i + 1] + b[i] + b[i + 2:] for i in range(len(b) - 1))
 
     for word in itertools.chain.from_iterable(map("".join, itertools.product("abc", repeat=n)) for n in (4, 5, 6)):
         assert lexicon.misspelt(word) == (near(word, "abcab") or near(word, "cabbage")), word
