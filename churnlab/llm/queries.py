@@ -18,7 +18,9 @@ from churnlab.llm import (
     near_dedup,
     passages,
     quality,
+    set_dedup,
     toxicity,
+    vector_codes,
 )
 from churnlab.llm.samples import held_out
 
@@ -109,3 +111,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = passages.remove_repeated_passages(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles; the smallest id of each is kept."""
+    return set_dedup.similar_groups(table(spark, folder, "documents"), width=4, percent=80)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, and what they lose."""
+    return vector_codes.vector_codes(table(spark, folder, "embeddings"))

@@ -60,3 +60,11 @@ def same(left: DataFrame, right: DataFrame, keys: list[str]):
 def with_text_hash(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Tell apart rows that share an id: adds ``text_hash``, a hash of the whole text."""
     return docs.withColumn("text_hash", F.xxhash64(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, keys: list[str], by: str) -> DataFrame:
+    """Inner join of many rows a key with one row a key; the rows of a common key are spread over tasks by the hash of ``by``."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("__deal", F.pmod(F.xxhash64(by), F.lit(tasks)))
+    copies = dealt.select(*keys, "__deal").distinct().join(per_key, keys)
+    return dealt.join(copies, [*keys, "__deal"]).drop("__deal")
