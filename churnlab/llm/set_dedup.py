@@ -1,32 +1,38 @@
 """Near-duplicates by the Jaccard similarity of word shingles, found with HyperMinHash registers.
 
-A text's shingle hashes fall into 128 buckets.  The smallest hash of each is kept in two bytes: its number of
-leading zeros and the ``MANTISSA`` bits after them.  Texts that agree on all four registers of a band
-are candidates; at a similarity of 0.8 all 32 bands miss a pair once in twenty million.
+A text's shingle hashes fall into 160 buckets.  The smallest hash of each is kept in two bytes: its number of
+leading zeros and the ``MANTISSA`` bits after them.  Texts that agree on all five registers of a band
+are candidates; at a similarity of 0.8 all 32 bands miss a pair three times in a million.
 
 Large groups are never compared pair by pair.  Every candidate group is compared with one centre, the text with the
-smallest share of shingles of its own, and what links up is one group from then on.  Shingles that no other candidate has can't be
-shared, which bounds the similarity of the texts left over; only pairs within that bound are compared.
+smallest share of shingles of its own, and what links up is one group from then on.  The texts left over are compared by their
+rarest shingles: similar sets share one of those, and its place in both bounds what else they can share.
 Registers estimate a pair's similarity first, and the full sets decide.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.llm.components import connected_components
 from churnlab.llm.texts import add_text_columns, join_spread, same, stored, with_text_hash
 
-REGISTERS, BAND, MANTISSA = 128, 4, 10
-VALUE_BITS = 57  # of a hash, after the 7 that name its register
+REGISTERS, BAND, MANTISSA = 160, 5, 10
+VALUE_BITS = 32  # of a hash; the others name its register
+SENT_NAMES = 500_000  # candidate texts' names, about 30 bytes each, sent to all tasks at most
 EMPTY = 0xFFFF
+_LENDERS = np.argsort(np.random.default_rng(1).random((REGISTERS, REGISTERS)), axis=1)  # of each register: the rank of every other
+_LENDERS[np.diag_indices(REGISTERS)] = -1
+_MIX = np.random.default_rng(2).integers(1 << 63, size=REGISTERS // BAND * BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
@@ -39,13 +45,13 @@ def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
-    """The smallest value of every bucket as leading zeros and the bits after them; hashes come sorted."""
-    out = np.full(REGISTERS, EMPTY, np.uint16)
-    bucket, first = np.unique(hashes >> np.uint64(VALUE_BITS), return_index=True)
-    fraction, exponent = np.frexp((hashes[first] & np.uint64((1 << VALUE_BITS) - 1)).astype(float))
+    """The smallest value of every bucket as leading zeros and the bits after them."""
+    least = np.full(REGISTERS, 1 << VALUE_BITS, np.uint64)
+    value_bits = np.uint64(VALUE_BITS)
+    np.minimum.at(least, (hashes >> value_bits) * np.uint64(REGISTERS) >> value_bits, hashes & np.uint64((1 << VALUE_BITS) - 1))
+    fraction, exponent = np.frexp(least.astype(float))
     bits = np.maximum(0, (2 * fraction - 1) * (1 << MANTISSA)).astype(int)
-    out[bucket.astype(int)] = (VALUE_BITS - exponent) << MANTISSA | bits
-    return out
+    return np.where(least >> value_bits, EMPTY, (VALUE_BITS - exponent) << MANTISSA | bits).astype(np.uint16)
 
 
 def chance_collisions(size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -104,19 +110,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "node_a", "node_b")
 
 
+def band_keys(regs: np.ndarray) -> np.ndarray:
+    """A number for each band of each row of registers.
+
+    An empty register borrows the value of another, tried in an order of its own, so that the bands of short texts say as much.
+    """
+    filled = np.empty(regs.shape, np.uint64)
+    for row, own in zip(filled, regs):
+        used = np.flatnonzero(own != EMPTY)
+        row[:] = own[used[_LENDERS[:, used].argmin(axis=1)]]
+    bands = filled[:, :len(_MIX)] * _MIX
+    return bands.reshape(len(regs), -1, BAND).sum(axis=2).view(np.int64)
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """Every set's ``node`` under the ``key`` of each band that it shares with another set."""
-    size = 2 * BAND
-    parts = [F.expr(f"substring(registers, {i * size + 1}, {size})") for i in range(REGISTERS // BAND)]
-    bands = sets.select("node", F.explode(F.array(*[
-        F.when(p != F.lit(b"\xff" * size), F.xxhash64(F.lit(i), p)) for i, p in enumerate(parts)])).alias("key"))
-    bands = bands.filter("key is not null")
-    shared = bands.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    return join_spread(bands, shared.select("key"), ["key"], "node")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = band_keys(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, REGISTERS))
+            node = np.repeat(batch.column(0).to_numpy(), keys.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(keys.ravel())], names=["node", "key"])
+
+    # a text has 32 keys, so even if a third of all texts are near copies, one key holds a hundredth of the rows at most
+    bands, same_key = sets.select("node", "registers").mapInArrow(run, "node long, key long"), Window.partitionBy("key")
+    shared = F.min("node").over(same_key) < F.max("node").over(same_key)
+    return bands.withColumn("shared", shared).filter("shared").drop("shared")
 
 
 def _with_shingles(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``node`` and ``shingles`` of the wanted texts, which are named by ``id`` and ``text_hash``."""
+    wanted = stored(wanted)
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_NAMES else wanted  # beyond that, texts are shuffled
     texts = texts.join(wanted, same(texts, wanted, ["id", "text_hash"])).select("node", "text")
 
     def start():
@@ -126,6 +151,28 @@ def _with_shingles(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame
     return add_text_columns(texts, "text", fields, start, keep=["node"]).dropDuplicates(["node"])
 
 
+def _left_over(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets from different groups that can be similar enough, one of each pair being ``outside``.
+
+    All shingles stand in one order, rare ones first.  Of two similar sets, the first shingle that they share comes so early in both that
+    enough others can follow it.
+    """
+    shingles = sets.select("node", "size", "root", "outside", F.explode("shingles").alias("shingle"))
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1")
+    shared = join_spread(shingles, uses, ["shingle"], "node")
+    from_end = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("shingle"))  # counts this shingle and all after it
+    placed = stored(shared.withColumn("after", F.row_number().over(from_end)).filter(100 * F.col("after") >= percent * F.col("size"))
+                    .select("shingle", "node", "size", "root", "outside", "after", F.pmod("node", F.lit(64)).alias("deal")))
+    columns = ("node", "size", "root", "after")
+    asked = placed.filter("outside").select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
+    asked = asked.join(placed.select("shingle", "deal").distinct(), "shingle")  # a common shingle's sets are spread over tasks
+    others = placed.select("shingle", "deal", *[F.col(c).alias(f"{c}_b") for c in columns])
+    most = F.least("after_a", "after_b")
+    pairs = asked.join(others, ["shingle", "deal"]).filter("root_a <> root_b").filter(
+        100 * most >= percent * (F.col("size_a") + F.col("size_b") - most))
+    return pairs.select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b")).distinct()
+
+
 def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (two nodes) that connect all sets whose similarity is at least ``percent``."""
     members = stored(_candidates(sets))
@@ -142,19 +189,16 @@ def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
     stars = stars.filter("node_a <> node_b").filter(_can_link(percent)).select("node_a", "node_b").distinct()
     links = stored(_confirmed(stars, found, percent))
 
-    # what is left: texts outside their centre's group, against the texts of other groups under the same key
     roots = connected_components(links)
     grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     homes = centres.select("key", F.col("node_a").alias("node")).join(roots, "node", "left").select(
         "key", F.coalesce("root", "node").alias("home"))
-    open_ = F.expr(f"100 * (size - own) >= {percent} * size")
-    grouped = stored(join_spread(grouped.filter(open_), homes, ["key"], "node"))
-    outside = _side(grouped.filter("root <> home"), "a", "key", "node", "size", "own", "root").withColumnRenamed("key_a", "key")
-    dealt = _side(grouped, "b", "key", "node", "size", "own", "root").withColumnRenamed("key_b", "key").withColumn(
-        "deal", F.pmod("node_b", F.lit(64)))
-    asked = outside.join(dealt.select("key", "deal").distinct(), "key")
-    rest = asked.join(dealt, ["key", "deal"]).filter("root_a <> root_b").filter(_can_link(percent))
-    rest = rest.select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b")).distinct()
+    can_share = F.expr(f"100 * (size - own) >= {percent} * size")
+    grouped = stored(join_spread(grouped.filter(can_share), homes, ["key"], "node"))
+    unsettled = grouped.filter("root <> home").select("key").distinct()
+    left = join_spread(grouped, unsettled, ["key"], "node").groupBy("node").agg(
+        F.first("root").alias("root"), F.max(F.expr("root <> home")).alias("outside"))
+    rest = _left_over(stored(left.join(found.select("node", "size", "shingles"), "node")), percent)
     return links.union(_confirmed(rest, found, percent))
 
 
