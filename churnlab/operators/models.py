@@ -93,10 +93,10 @@ class FeatureVector(StateTransformer):
 # Shallow boosting, chosen on the validation split.
 GBT_DEFAULTS = {"maxIter": 150, "maxDepth": 2, "stepSize": 0.1, "subsamplingRate": 1.0,
                 "minInstancesPerNode": 10, "featureSubsetStrategy": "all"}
-# Fitted trees depend on how rows are laid out, so the layout never follows the data or the cluster.
-# Session setting for the number of partitions; choose it so that one partition fits an executor core.
-FIT_PARTITIONS_SETTING = "spark.churnlab.fitPartitions"
-FIT_PARTITIONS = 4
+# Fitted trees depend on how rows are laid out, so the layout follows the number of rows and never the cluster.
+# Session setting for the training rows of one partition, which an executor core must hold.
+FIT_ROWS_SETTING = "spark.churnlab.fitRowsPerPartition"
+FIT_ROWS = 200_000
 TREE_DEFAULTS = {"maxDepth": 30, "minInstancesPerNode": 1, "minInfoGain": 0.0, "impurity": "gini"}
 FOREST_DEFAULTS = {"numTrees": 100, "maxDepth": 30, "minInstancesPerNode": 1,
                    "featureSubsetStrategy": "sqrt", "bootstrap": True, "impurity": "gini"}
@@ -106,18 +106,18 @@ MODEL_NAMES = {"xgboost": "gbt", "gbt": "gbt", "boostedtrees": "gbt", "decisiont
 
 
 # Part of every saved model's key: models trained by an older layout of this code are not reused.
-MODEL_LAYOUT_VERSION = 4
+MODEL_LAYOUT_VERSION = 5
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """Partitions that training rows are dealt into, from the session's settings."""
-    return int(spark.conf.get(FIT_PARTITIONS_SETTING, str(FIT_PARTITIONS)))
+def fit_rows(spark: SparkSession) -> int:
+    """Training rows of one partition, from the session's settings."""
+    return int(spark.conf.get(FIT_ROWS_SETTING, str(FIT_ROWS)))
 
 
-def settings_key(kind: str, partitions: int = FIT_PARTITIONS) -> dict:
+def settings_key(kind: str, rows_per_partition: int = FIT_ROWS) -> dict:
     """What, besides the data and explicit parameters, defines a fitted model of this kind."""
     defaults = {"gbt": GBT_DEFAULTS, "tree": TREE_DEFAULTS, "forest": FOREST_DEFAULTS}[kind]
-    return {"defaults": defaults, "version": MODEL_LAYOUT_VERSION, "partitions": partitions}
+    return {"defaults": defaults, "version": MODEL_LAYOUT_VERSION, "rows_per_partition": rows_per_partition}
 
 
 def model_kind(name: str) -> str:
@@ -213,7 +213,7 @@ def training_matrix(train: DataFrame, features: Sequence[str], indicators: Seque
     head = [ScaleAndFillModel({"columns": numeric, "stats": stats}), FeatureVector(features)]
     used = [*features, label, *([weight] if weight else [])]
     placed = laid_out_for_training(train.select(*[named(c) for c in dict.fromkeys(used)]),
-                                   fit_partitions(train.sparkSession))
+                                   fit_rows(train.sparkSession))
     rows = PipelineModel(head).transform(placed).select(FEATURES_COL, *used[len(features):]).persist()
     return TrainingMatrix(rows, head, features, label, weight)
 
@@ -246,12 +246,13 @@ def score_vectors(model: FittedModel, vectors: DataFrame, label: str = preset.TA
     return model.classifier.transform(vectors).select(label, vector_to_array(F.col("probability"))[1].alias(PROB))
 
 
-def laid_out_for_training(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """The training rows in an order that depends on their values alone.
+def laid_out_for_training(df: DataFrame, rows_per_partition: int = FIT_ROWS) -> DataFrame:
+    """The training rows in an order that depends on their number and values alone.
 
     Rows are dealt out by a hash of their values and sorted by it, so the same rows
     give the same model however the input was partitioned.
     """
+    partitions = max(1, -(-df.count() // rows_per_partition))
     place = F.xxhash64(*[named(c) for c in df.columns])
     return (df.withColumn("_place", place).repartition(partitions, "_place").sortWithinPartitions("_place")
             .drop("_place"))

@@ -122,7 +122,7 @@ def default_model(spark: SparkSession, folder: str, kind: str = "gbt", params: d
 
 def default_model_id(spark: SparkSession, folder: str, kind: str, params: dict | None, seed: int) -> str:
     return run_id_for("default", prep.prepared_dir(spark, folder, seed), kind, params or {}, seed,
-                      models.settings_key(kind, models.fit_partitions(spark)))
+                      models.settings_key(kind, models.fit_rows(spark)))
 
 
 def train_default(spark: SparkSession, folder: str, kind: str = "gbt", params: dict | None = None,
