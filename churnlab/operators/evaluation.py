@@ -105,6 +105,15 @@ def weighted_metrics(cm: DataFrame, groups: Sequence[str]) -> DataFrame:
     return cm.select(*groups, *[v.alias(k) for k, v in e.items()])
 
 
+def class_prediction_metrics(rows: DataFrame, groups: Sequence[str], predicted_class: str = "predicted_class",
+                             label: str = "observed_label") -> DataFrame:
+    """groups and headline metrics of 0/1 predictions that come without a probability, so there is no AUC."""
+    acc, w = accuracy_exprs(), weighted_exprs()
+    return confusion(rows, groups, 1, predicted_class, label).select(
+        *groups, w["f1"].alias("f1_score"), acc["accuracy"].alias("accuracy"), acc["balanced_accuracy"].alias("balanced_accuracy"),
+        w["precision"].alias("precision"), w["recall"].alias("recall"), acc["n"].alias("n"))
+
+
 def binary_metrics(cm: DataFrame, groups: Sequence[str], positive: int = 1) -> DataFrame:
     e = binary_exprs(positive)
     return cm.select(*groups, *[v.alias(k) for k, v in e.items()])

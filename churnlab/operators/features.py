@@ -265,6 +265,8 @@ class AttritionFeaturesModel(StateModel):
 
 # --- one-hot encoding -----------------------------------------------------
 
+MAX_LEVELS = 1_000
+
 def indicator_name(column: str, level: str) -> str:
     return f"{column}_{level}"
 
@@ -284,6 +286,7 @@ class OneHot(StateEstimator):
     saved sorted, so unseen rows encode the same way.  Indicator columns are named
     ``column_level``; Spark resolves names without regard to case, so a level that
     differs from another only by case (``Male`` and ``male``) gets a numbered suffix.
+    More than ``MAX_LEVELS`` levels a column on average are refused: such columns are not categories.
     """
 
     def __init__(self, columns: Sequence[str] = ()):
@@ -293,7 +296,11 @@ class OneHot(StateEstimator):
         cols = [c for c in self.get_state()["columns"] if c in df.columns]
         vocab: dict = {c: [] for c in cols}
         if cols:
-            for r in vocabulary(df, cols).select(robust.NAME, "level").collect():
+            most = MAX_LEVELS * len(cols)
+            levels = vocabulary(df, cols).select(robust.NAME, "level").limit(most + 1).collect()
+            if len(levels) > most:
+                raise ValueError(f"more than {most} levels to encode in {', '.join(cols)}")
+            for r in levels:
                 vocab[r[0]].append(r[1])
         taken = {c.lower() for c in df.columns if c not in cols}
         names: dict = {}

@@ -1,12 +1,8 @@
 """Column statistics computed with one shuffle over distinct values.
 
-Exact percentiles are taken over a table of (column, value, count): the
-distinct-value counts are built with map-side partial aggregation, spread over
-all shuffle partitions by (column, value), and only then folded per column with
-``percentile(value, p, count)``.  The per-column buffer therefore grows with
-the number of distinct values, not with rows, and a value that holds a third of
-all rows costs one counter.  For columns with a very large number of distinct
-values use the ``approx`` variants, which run ``percentile_approx``.
+Exact percentiles are taken over a table of (column, value, count), built with map-side partial
+aggregation, so a value that holds a third of all rows costs one counter.  They are then found by
+distributed selection (see ``ordered``).  The ``approx`` variants run ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -17,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import nan_to_null
+from churnlab.operators import ordered
 
 NAME = "column_name"
 VALUE = "value"
@@ -46,9 +43,7 @@ def numeric_value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def quantiles_from_counts(vc: DataFrame, probs: Sequence[float], keys: Sequence[str] = (NAME,),
                           value: str = VALUE, count: str = COUNT) -> DataFrame:
     """keys + q0..qk: exact interpolated percentiles from a value-count table."""
-    agg = F.percentile(F.col(value), [float(p) for p in probs], F.col(count)).alias("_q")
-    out = vc.groupBy(*keys).agg(agg, F.sum(count).alias("n"))
-    return out.select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    return ordered.quantiles(vc, probs, keys, value, count)
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
@@ -118,10 +113,10 @@ def group_modes(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def medians_and_modes(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
-    """column_name, median, mode, mode_rows: one shuffle for both kinds of column.
+    """column_name, median, mode, mode_rows: one count of values for both kinds of column.
 
     Numeric and text values are unpivoted into one long table, counted per
-    (column, value) with partial aggregation, and folded per column: the exact
+    (column, value) with partial aggregation, and looked through per column: the exact
     interpolated median for numeric columns, the most frequent value (smallest
     on ties) for text columns.
     """
@@ -133,8 +128,8 @@ def medians_and_modes(df: DataFrame, numeric: Sequence[str], text: Sequence[str]
         parts.append(long_text(df, text).select(NAME, F.lit(None).cast("double").alias(VALUE), "level"))
     long = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     counts = long.groupBy(NAME, VALUE, "level").agg(F.count(F.lit(1)).alias(COUNT))
-    order = F.when(F.col("level").isNotNull(), F.struct((-F.col(COUNT)).alias("neg"), F.col("level")))
-    best = F.min_by(F.struct(F.col("level"), F.col(COUNT)), order)
-    out = counts.groupBy(NAME).agg(F.percentile(F.col(VALUE), 0.5, F.col(COUNT)).alias("median"),
-                                   best.alias("_b"))
-    return out.select(NAME, "median", F.col("_b.level").alias("mode"), F.col("_b.cnt").alias("mode_rows"))
+    best = F.min_by(F.struct("level", COUNT), F.struct((-F.col(COUNT)).alias("neg"), F.col("level")))
+    modes_ = counts.where(F.col("level").isNotNull()).groupBy(NAME).agg(best.alias("_b")).select(
+        NAME, F.col("_b.level").alias("mode"), F.col(f"_b.{COUNT}").alias("mode_rows"))
+    medians = quantiles_from_counts(counts.where(F.col(VALUE).isNotNull()), [0.5]).select(NAME, F.col("q0").alias("median"))
+    return medians.join(modes_, NAME, "full").select(NAME, "median", "mode", "mode_rows")

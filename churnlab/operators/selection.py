@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,20 @@ def head_tail(df: DataFrame, order: Sequence[str], n: int = 5, tail: bool = Fals
     return df.orderBy(*cols).limit(n)
 
 
+def ends_with_places(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first and last n rows in the given order, with their ``part`` (first or last) and ``position`` from 1.
+
+    Fewer than 2n rows show up in both parts.  Rows that tie have places of their own.
+    """
+    def numbered(tail: bool) -> DataFrame:  # of n rows, so one task numbers them
+        down = Window.orderBy(*[F.desc(c) if tail else F.asc(c) for c in order])
+        return head_tail(df, order, n, tail).withColumn("position", F.row_number().over(down).cast("bigint"))
+
+    first = numbered(False).withColumn("part", F.lit("first"))
+    last = numbered(True).withColumn("position", F.lit(df.count() + 1) - F.col("position")).withColumn("part", F.lit("last"))
+    return first.unionByName(last).select("part", "position", *df.columns)
+
+
 def top_k(df: DataFrame, score: str, name: str, k: int = 20) -> DataFrame:
     """The k highest-scoring rows, ties broken by name, with their 1-based rank."""
     ranked = df.orderBy(F.desc(score), F.asc(name)).limit(k)

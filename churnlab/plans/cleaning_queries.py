@@ -47,8 +47,12 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_sparse_columns(spark: SparkSession, folder: str, limit: float = preset.SPARSE_LIMIT) -> DataFrame:
-    """Null share of every column and whether it is dropped as sparse."""
-    return cleaning.drop_sparse_columns_report(employee_records(spark, folder), limit)
+    """Null share of every column and whether it is dropped as sparse; the report ``without_sparse_columns`` holds the other columns."""
+    df = employee_records(spark, folder)
+    report = write_report(spark, folder, RECORDS, "null_shares", cleaning.drop_sparse_columns_report(df, limit))
+    dropped = [r[0] for r in report.where("dropped").select("column_name").collect()]
+    write_report(spark, folder, RECORDS, "without_sparse_columns", df.drop(*dropped))
+    return report
 
 
 def detect_quoted_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,13 +69,21 @@ def repair_quoted_numeric(spark: SparkSession, folder: str, column: str = preset
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
-    """Median and number of filled nulls per numeric workbook column."""
-    return cleaning.fit_medians(employee_records(spark, folder), preset.NUMERIC_WORKBOOK)
+    """Median and number of filled nulls per numeric workbook column; the report ``median_filled`` holds the filled rows."""
+    df = employee_records(spark, folder)
+    fitted = write_report(spark, folder, RECORDS, "medians", cleaning.fit_medians(df, preset.NUMERIC_WORKBOOK))
+    medians = {r["column_name"]: r["median"] for r in fitted.collect()}
+    write_report(spark, folder, RECORDS, "median_filled", cleaning.apply_fills(df, medians, {}))
+    return fitted
 
 
 def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
-    """Mode, its row count and number of filled nulls per categorical column."""
-    return cleaning.fit_modes(employee_records(spark, folder), preset.CATEGORICAL_WITH_LABEL)
+    """Mode, its row count and number of filled nulls per categorical column; the report ``mode_filled`` holds the filled rows."""
+    df = employee_records(spark, folder)
+    fitted = write_report(spark, folder, RECORDS, "modes", cleaning.fit_modes(df, preset.CATEGORICAL_WITH_LABEL))
+    modes = {r["column_name"]: r["mode"] for r in fitted.collect()}
+    write_report(spark, folder, RECORDS, "mode_filled", cleaning.apply_fills(df, {}, modes))
+    return fitted
 
 
 def modified_z_score(spark: SparkSession, folder: str, column: str = "MonthlyIncome",
@@ -98,11 +110,12 @@ def filter_within_bounds(spark: SparkSession, folder: str, column: str = "Monthl
 
 
 def consistency_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per row, whether the tenure columns stay within YearsAtCompany; the reports ``consistency``
-    and ``inconsistent_rows`` hold the counts and the failing rows."""
+    """Per row, whether the tenure columns stay within YearsAtCompany; the reports ``consistency``,
+    ``consistent_rows`` and ``inconsistent_rows`` hold the counts, the passing and the failing rows."""
     split = cleaning.split_inconsistent(employee_records(spark, folder), preset.TENURE_REFERENCE,
                                         preset.TENURE_CHECKED)
     write_report(spark, folder, RECORDS, "consistency", split.counts())
+    write_report(spark, folder, RECORDS, "consistent_rows", split.passing)
     write_report(spark, folder, RECORDS, "inconsistent_rows", split.failing)
     return split.flagged.select(preset.KEY, preset.EXTRACTED_AT, "passes")
 

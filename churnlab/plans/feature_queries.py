@@ -23,11 +23,18 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The attrition feature set and 0/1 label for every cleaned row (added and skipped features are logged)."""
-    cleaned = clean_table(_records(spark, folder)).table
+    """The attrition feature set and 0/1 label for every cleaned row.
+
+    Features whose input columns are missing are left out; added and skipped ones are logged.
+    """
+    return engineered(clean_table(_records(spark, folder)).table)
+
+
+def engineered(cleaned: DataFrame) -> DataFrame:
+    """Key, label and the features that the cleaned rows' columns allow."""
     featured, model = prep.engineer(cleaned)
     log.info("features added: %s; skipped for missing inputs: %s", model.added(), model.skipped())
-    return featured.select(preset.KEY, *ENGINEERED_COLUMNS)
+    return featured.select(preset.KEY, *[c for c in ENGINEERED_COLUMNS if c in featured.columns])
 
 
 def quantile_bins(spark: SparkSession, folder: str, column: str = "DistanceFromHome") -> DataFrame:
@@ -45,14 +52,25 @@ def approx_quantile_bins(spark: SparkSession, folder: str, column: str = "Distan
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    """The learned vocabulary: one row per (column, level) with its indicator name and rows."""
-    return features.vocabulary(_records(spark, folder), preset.CATEGORICAL)
+    """The learned vocabulary: one row per (column, level) with its indicator name and rows.
+
+    The report ``one_hot_encoded`` holds the rows with an indicator for each level, ``one_hot_vocabulary`` the vocabulary.
+    """
+    df = _records(spark, folder)
+    encoded = features.OneHot(preset.CATEGORICAL).fit(df).transform(df)
+    write_report(spark, folder, "employee_records", "one_hot_encoded", encoded)
+    return write_report(spark, folder, "employee_records", "one_hot_vocabulary", features.vocabulary(df, preset.CATEGORICAL))
 
 
 def standard_scale_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean and population-std scale of each cleaned numeric column."""
+    """Mean and population-std scale of each cleaned numeric column; the reports ``scaled`` and ``restored`` hold
+    the scaled rows and the rows scaled back."""
     cleaned = clean_table(_records(spark, folder)).table
-    return features.fit_scaling(cleaned, preset.NUMERIC_CLEAN)
+    model = features.StandardScale(preset.NUMERIC_CLEAN).fit(cleaned)
+    scaled = write_report(spark, folder, "employee_records", "scaled", model.transform(cleaned))
+    write_report(spark, folder, "employee_records", "restored", model.inverse(scaled))
+    return spark.createDataFrame([(c, *model.get_state()["stats"][c]) for c in preset.NUMERIC_CLEAN],
+                                 "column_name string, mean double, scale double")
 
 
 def ratio_to_group_mean(spark: SparkSession, folder: str) -> DataFrame:

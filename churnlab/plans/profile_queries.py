@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlab import preset
 from churnlab.operators import cleaning, hypothesis, profiling
-from churnlab.operators.selection import head_tail
+from churnlab.operators.selection import ends_with_places, head_tail
 from churnlab.plans.clean import clean_table, pre_outlier_snapshot
 from churnlab.sources.tables import read_table
 
@@ -118,6 +118,13 @@ def _section(df: DataFrame, section: str, subject, item, value, detail=None) ->
                      value.cast("double").alias("value"))
 
 
+def snapshot_head_tail(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The first and last ``n`` rows, by extraction time and employee, of the snapshot before outlier removal."""
+    snap = pre_outlier_snapshot(clean_table(_records(spark, folder)).pre_outlier)
+    columns = [preset.KEY, preset.EXTRACTED_AT, *preset.NUMERIC_CLEAN, *preset.CATEGORICAL, preset.TARGET]
+    return ends_with_places(snap.select(*columns), [preset.EXTRACTED_AT, preset.KEY], n)
+
+
 def eda_report(spark: SparkSession, folder: str, snapshot: str = "post") -> DataFrame:
     """Exploratory report over the pre- or post-outlier snapshot, as one long table.
 
