@@ -34,3 +34,14 @@ def test_ends_of_a_table(spark, n):
     got = [tuple(r)[:3] for r in selection.ends_with_places(df, ["v"], n).orderBy("part", "position").collect()]
     order, k = [1, 2, 3, 3, 5], min(n, 5)
     assert got == [("first", i + 1, order[i]) for i in range(k)] + [("last", i + 1, order[i]) for i in range(5 - k, 5)]
+
+
+def test_several_scores_come_from_the_same_permutations(spark):
+    rows = [(i, float(i % 7), float(i % 3), int(i % 7 > 3)) for i in range(200)]
+    data = spark.createDataFrame(rows, "id long, a double, b double, target int")
+    model = models.fit_model(data, ["a", "b"], [], "gbt", {"maxIter": 3, "maxDepth": 2})
+    both = explain.permutation_drops(model, data, ["id", "target"], repeats=3, score=["accuracy", "f1"])
+    assert both.columns == ["feature", "repeat", "drop_accuracy", "drop_f1"]
+    for name in ("accuracy", "f1"):
+        one = explain.permutation_drops(model, data, ["id", "target"], repeats=3, score=name)
+        assert sorted(map(tuple, one.collect())) == sorted(map(tuple, both.select("feature", "repeat", f"drop_{name}").collect()))
