@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlab.llm.texts import TEXT, add_text_columns, same, stored, with_text_hash
+from churnlab.llm.texts import TEXT, add_text_columns, same, stored, unclashing, with_text_hash
 
 SHORTEST, LONGEST, MEAN_BITS = 512, 65_536, 12
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -91,6 +91,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one row left of each group of equal texts; columns as they were."""
+    names, docs = docs.columns, unclashing(docs, id_col, text_col)
     groups = stored(exact_groups(docs, id_col, text_col).filter("kept").select(id_col, "text_hash"))
     keys = [id_col, "text_hash"]
     source = with_text_hash(docs, text_col)
@@ -99,4 +100,4 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     if not repeated.isEmpty():
         twice = out.join(repeated, same(out, repeated, keys), "left_semi").dropDuplicates(keys)
         out = out.join(repeated, same(out, repeated, keys), "left_anti").unionByName(twice)
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns]).toDF(*names)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.texts import same, stored, with_text_hash
+from churnlab.llm.texts import same, stored, unclashing, with_text_hash
 
 WEIGHTS = (5.0, 2.0, 1.0)
 WORD = r"[^\x20\x09-\x0D]+"
@@ -133,9 +133,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     **settings) -> DataFrame:
-    """The documents that the mix takes, each once, with the number of ``copies`` to train on."""
+    """The documents that the mix takes, each once, with the number of ``copies`` to train on, which replaces a column of that name."""
+    names = [c for c in docs.columns if c != "copies"]
+    docs = unclashing(docs.select(*[F.col(f"`{c}`") for c in names]), id_col, text_col, source_col)
     mix = stored(mix_sources(docs, id_col, text_col, source_col, **settings)).filter("copies > 0").groupBy(
         id_col, "text_hash").agg(F.max("copies").alias("copies"))
-    source = with_text_hash(docs, text_col).drop("copies")
+    source = with_text_hash(docs, text_col)
     return source.join(mix, same(source, mix, [id_col, "text_hash"])).select(
-        *[source[c] for c in docs.columns if c != "copies"], mix["copies"])
+        *[source[c] for c in docs.columns], mix["copies"]).toDF(*names, "copies")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.llm.components import connected_components
-from churnlab.llm.texts import add_text_columns, same, stored, with_text_hash
+from churnlab.llm.texts import add_text_columns, same, stored, unclashing, with_text_hash
 
 
 def fingerprint(text: bytes | None, width: int = 3) -> int:
@@ -150,10 +150,11 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      radius: int = 2) -> DataFrame:
     """The documents with one left of each group: the one with the smallest id, and of rows sharing that id the
     one with the smallest text hash.  Columns as they were."""
+    names, docs = docs.columns, unclashing(docs, id_col, text_col)
     groups = near_groups(docs, id_col, text_col, width, radius)
     ranked = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("text_hash").alias("hash"))
     keep = groups.groupBy("root").agg(F.min(ranked).alias("k")).select(
         F.col("k.id").alias(id_col), F.col("k.hash").alias("text_hash"))
     source = with_text_hash(docs, text_col)
     return source.join(keep, same(source, keep, [id_col, "text_hash"]), "left_semi").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+        *[F.col(f"`{c}`") for c in docs.columns]).toDF(*names)

@@ -62,6 +62,11 @@ def with_text_hash(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn("text_hash", F.xxhash64(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
 
 
+def unclashing(docs: DataFrame, *used: str) -> DataFrame:
+    """The same rows, with the columns that an operator doesn't read under names that it doesn't use either."""
+    return docs.toDF(*[c if c in used else f"__column_{i}" for i, c in enumerate(docs.columns)])
+
+
 def join_spread(rows: DataFrame, per_key: DataFrame, keys: list[str], by: str) -> DataFrame:
     """Inner join of many rows a key with one row a key; the rows of a common key are spread over tasks by the hash of ``by``."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
