@@ -16,6 +16,7 @@ from churnlab.llm.mixing import mixed_documents
 from churnlab.llm.near_dedup import drop_near_copies
 from churnlab.llm.queries import table
 from churnlab.llm.samples import held_out
+from churnlab.llm.texts import unclashing
 from churnlab.llm.toxicity import learn_toxicity, score_strength
 from churnlab.session import fresh_path
 
@@ -24,7 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are likelier toxic than not."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
     model = learn_toxicity(docs.select("doc_id", "text").filter(~held_out()).join(labels, "doc_id"))
-    return score_strength(docs, model).filter("toxicity < 0.5").select(*docs.columns)
+    plain = unclashing(docs, "doc_id", "text")
+    return score_strength(plain, model).filter("toxicity < 0.5").select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
