@@ -18,7 +18,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +31,11 @@ DEPTH = REACH + 1
 TOP = 2  # contexts up to this length are few, and are finished on the driver
 HEAD_WORDS = 150_000
 SAMPLE_ROWS = 20_000
-KINDS, TELLING_WORDS = 8, 2_000
-SENT_CODES = 8_000_000  # 12 bytes each
+KINDS = 255  # a kind is one byte of a code
+TELLING_SHARE = 1e-5  # of a sample's words, for a word to tell the kind of a text
+HEAD_CODES = 4_000_000  # 20 bytes each
 PIECE = 2_000_000  # bytes coded at a time
+HELD_CODES = 2_000_000
 END = b"\n"  # the end of a text; words hold no white space
 
 
@@ -156,9 +157,9 @@ def _arrays(*columns, names: list[str]) -> pa.RecordBatch:
 
 
 def telling_words(labelled: DataFrame, text_col: str, kind_col: str, sample_rows: int = SAMPLE_ROWS) -> dict[bytes, int]:
-    """Frequent words that hardly occur outside one kind of text, with the kind's number from 1.
+    """Words in common use that hardly occur outside one kind of text, with the kind's number from 1.
 
-    Learned from about ``sample_rows`` labelled texts at most; kinds beyond the ``KINDS`` most frequent are passed over.
+    Learned from about ``sample_rows`` labelled texts at most.  Kinds beyond the ``KINDS`` most frequent have no number.
     """
     sample = labelled_sample(labelled, text_col, kind_col, sample_rows)
     names = [r.label for r in sample.groupBy("label").count().orderBy(F.desc("count"), "label").limit(KINDS).collect()]
@@ -166,16 +167,16 @@ def telling_words(labelled: DataFrame, text_col: str, kind_col: str, sample_rows
         return {}
     uses = sample.select(F.array_position(F.array(*map(F.lit, names)), F.col("label")).alias("kind"),
                          F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word"))
-    counted = uses.filter("kind > 0 and word <> ''").groupBy("word", "kind").agg(F.count("*").alias("n"))
+    counted = stored(uses.filter("kind > 0 and word <> ''").groupBy("word", "kind").agg(F.count("*").alias("n")))
+    least = TELLING_SHARE * (counted.agg(F.sum("n")).first()[0] or 0)
     words = counted.groupBy("word").agg(F.sum("n").alias("n"), F.max(F.struct("n", "kind")).alias("most"))
-    told = words.filter("most.n >= 0.9 * n").orderBy(F.desc("n"), "word").limit(TELLING_WORDS).select("word", "most.kind")
+    told = words.filter((F.col("most.n") >= 0.9 * F.col("n")) & (F.col("n") >= least)).select("word", "most.kind")
     return {r.word.encode(): r.kind for r in told.collect()}
 
 
 def kind_of(words: list[bytes], telling: dict[bytes, int]) -> int:
     """The kind that most of a text's telling words speak for; zero if it has none."""
-    votes = Counter(map(telling.get, words))
-    votes.pop(None, None)
+    votes = Counter(filter(None, map(telling.get, words)))
     return max(votes, key=lambda k: (votes[k], -k), default=0)
 
 
@@ -205,26 +206,52 @@ def count_words(texts: DataFrame, telling: dict[bytes, int]) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def tally(codes: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the sum of ``n`` (or the number) of each."""
+    if n is None:
+        codes = np.sort(codes)
+    else:
+        order = np.argsort(codes)
+        codes, n = codes[order], n[order]
+    first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+    return codes[first], np.diff(first, append=len(codes)) if n is None else np.add.reduceat(n, first) if len(n) else n
+
+
 def count_bytes(texts: DataFrame, telling: dict[bytes, int]) -> DataFrame:
-    """From ``text`` bytes and ``learn`` to every distinct ``code`` and its count ``n`` in the texts to learn from."""
+    """From ``text`` bytes and ``learn`` to every distinct ``code`` and its count ``n`` in the texts to learn from.
+
+    A task sums up its codes before they are shuffled, and holds about ``HELD_CODES`` of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            return tally(*map(np.concatenate, zip(*held)))
+
         for batch in batches:
-            lines, kinds = [], []
-            for text in batch.column(0):
+            texts_of: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
+            for text, learn in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = (text.as_py() or b"").lower().split()
+                lines, kinds = texts_of[learn]
                 lines.append(running(words))
                 kinds.append(kind_of(words, telling))
-            learn = np.array(batch.column(1).to_pylist(), float)
-            for codes, place in spelled(lines, kinds):
-                met = pa.array(codes).dictionary_encode()
-                yield _arrays(met.dictionary, np.bincount(met.indices.to_numpy(), learn[place], len(met.dictionary)), names=["code", "n"])
+            for learn, (lines, kinds) in texts_of.items():
+                for codes, _ in spelled(lines, kinds):
+                    distinct, n = tally(codes)
+                    held.append((distinct, n * learn))
+                    if sum(len(c) for c, _ in held) > 2 * HELD_CODES:
+                        held = [merged()]
+                        if len(held[0][0]) > HELD_CODES:
+                            yield _arrays(*held.pop(), names=["code", "n"])
+        if held:
+            yield _arrays(*merged(), names=["code", "n"])
 
-    return texts.mapInArrow(run, "code long, n double").groupBy("code").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").cast("double").alias("n"))
 
 
 def byte_model(counted: DataFrame) -> DataFrame:
-    """From ``code`` and ``n`` to ``code`` and ``score``: the log10 chance of every byte that occurs after its context."""
+    """From ``code`` and ``n`` to ``code``, ``n`` and ``score``: the log10 chance of every byte that occurs after its context."""
     tail = F.shiftright("code", 8).bitwiseAND((1 << 8 * TOP) - 1)
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,9 +264,10 @@ def byte_model(counted: DataFrame) -> DataFrame:
                 listed = pa.ListArray.from_arrays(np.arange(0, 8 * len(codes) + 1, 8, dtype=np.int32),
                                                   pa.array(chance.astype(np.float32).ravel()))
                 none = pa.nulls(len(codes), pa.float64())
-                names = ["code", "chance", "key", "zeros", "ones", "total"]
-                yield _arrays(codes, listed, pa.nulls(len(codes), pa.int64()), none, none, none, names=names)
-                yield _arrays(pa.nulls(len(key), pa.int64()), pa.nulls(len(key), listed.type), key, zeros, ones, total, names=names)
+                names = ["code", "n", "chance", "key", "zeros", "ones", "total"]
+                yield _arrays(codes, n, listed, pa.nulls(len(codes), pa.int64()), none, none, none, names=names)
+                yield _arrays(pa.nulls(len(key), pa.int64()), pa.nulls(len(key), pa.float64()), pa.nulls(len(key), listed.type),
+                              key, zeros, ones, total, names=names)
 
         for batch in batches:
             held = [np.concatenate([h, batch.column(i).to_numpy()]) for i, h in enumerate(held)]
@@ -252,7 +280,7 @@ def byte_model(counted: DataFrame) -> DataFrame:
 
     path = fresh_path(counted.sparkSession, "byte_trees")  # packed columns take a third of a checkpoint's room
     (counted.withColumn("tail", tail).repartition("tail").sortWithinPartitions("tail").select("code", "n")
-     .mapInArrow(trees, "code long, chance array<float>, key long, zeros double, ones double, total double").write.parquet(path))
+     .mapInArrow(trees, "code long, n double, chance array<float>, key long, zeros double, ones double, total double").write.parquet(path))
     grown = counted.sparkSession.read.parquet(path)
     short = F.col("key").bitwiseAND((1 << 8 * TOP) - 1)  # at most 65,536 rows
     top = grown.filter("key is not null").groupBy(short.alias("key")).agg(
@@ -262,48 +290,56 @@ def byte_model(counted: DataFrame) -> DataFrame:
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch.column(0).to_numpy()
-            chance = batch.column(1).flatten().to_numpy().astype(float).reshape(-1, 8)
-            yield _arrays(codes, root.log10_of(codes, chance), names=["code", "score"])
-
-    return grown.filter("code is not null").select("code", "chance").mapInArrow(finish, "code long, score double")
-
-
-def send_chances(chances: DataFrame) -> list[Broadcast]:
-    """Sorted codes and their scores, in as many parts as keep each within about ``SENT_CODES``; a code's remainder names its part."""
-    n = max(1, -(-chances.count() // SENT_CODES))
-    sent = []
-    for i in range(n):
-        part = chances.filter(F.pmod("code", F.lit(n)) == i).select("code", F.col("score").cast("float")).toArrow()
-        code, score = (part.column(c).to_numpy() for c in range(2))
-        order = np.argsort(code)
-        sent.append(chances.sparkSession.sparkContext.broadcast((code[order], score[order])))
-    return sent
-
-
-def look_up(codes: np.ndarray, sent: list[Broadcast]) -> np.ndarray:
-    """The score of every code.  Of several parts, only one is in memory at a time."""
-    met = pa.array(codes).dictionary_encode()
-    distinct = met.dictionary.to_numpy()
-    order = np.argsort(distinct)
-    inorder, scores = distinct[order], np.empty(len(distinct))
-    for i, part in enumerate(sent):
-        mine = np.flatnonzero(inorder % len(sent) == i) if len(sent) > 1 else slice(None)
-        known, score = part.value
-        scores[order[mine]] = score[np.searchsorted(known, inorder[mine])]
-        if len(sent) > 1:
-            vars(part).pop("_value", None)  # read again from the executor's disk when next needed
-    return scores[met.indices.to_numpy()]
-
-
-def _frequent(words: DataFrame, most: int) -> int:
-    """The smallest count that at most ``most`` words reach."""
-    sizes = words.filter("n > 0").groupBy("n").count().orderBy(F.desc("n"))
+            chance = batch.column(2).flatten().to_numpy().astype(float).reshape(-1, 8)
+            yield _arrays(codes, batch.column(1), root.log10_of(codes, chance), names=["code", "n", "score"])
+
+    return grown.filter("code is not null").select("code", "n", "chance").mapInArrow(finish, "code long, n double, score double")
+
+
+class Chances:
+    """Scores of codes in a hash table that looks up whole arrays."""
+
+    def __init__(self, codes: np.ndarray, scores: np.ndarray):
+        size = len(codes) * 5 // 3 + 1
+        self.codes, self.scores = np.zeros(size, np.int64), np.full(size, np.nan, np.float32)
+        at = self._home(codes)
+        while len(codes):
+            free = np.flatnonzero(np.isnan(self.scores[at]))
+            self.codes[at[free]] = codes[free]  # of several codes for a place the last one gets it
+            won = free[self.codes[at[free]] == codes[free]]
+            self.scores[at[won]] = scores[won]
+            rest = np.ones(len(codes), bool)
+            rest[won] = False
+            codes, scores, at = codes[rest], scores[rest], (at[rest] + 1) % size
+
+    def _home(self, codes: np.ndarray) -> np.ndarray:
+        mixed = codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        return (mixed * np.uint64(len(self.codes)) >> np.uint64(32)).view(np.int64)
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        """The score of every code, NaN for those not in the table."""
+        at = self._home(codes)
+        found = self.scores[at]
+        left = np.flatnonzero((self.codes[at] != codes) & ~np.isnan(found))
+        at = at[left]
+        while len(left):
+            at = (at + 1) % len(self.codes)
+            score = self.scores[at]
+            found[left] = score
+            on = (self.codes[at] != codes[left]) & ~np.isnan(score)
+            left, at = left[on], at[on]
+        return found
+
+
+def _frequent(counted: DataFrame, most: int) -> int:
+    """The smallest count ``n`` that at most ``most`` rows reach."""
+    sizes = counted.filter("n > 0").groupBy("n").count().orderBy(F.desc("n"))
     total, least = 0, None
     for row in sizes.toLocalIterator():
         total += row["count"]
         if total > most:
             break
-        least = row.n
+        least = int(row.n)
     return 1 << 62 if least is None else least
 
 
@@ -328,14 +364,17 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     n_ends = sum(ends.values())
     train_tokens, distinct = (total.n or 0) + n_ends, total.distinct + (n_ends > 0)
     naming = {kind: float(np.log10((n + 0.5) / (n_ends + 0.5 * len(ends)))) for kind, n in ends.items()}
-    sent = send_chances(stored(byte_model(count_bytes(texts.select(TEXT, "learned"), telling))))
+    chances = stored(byte_model(count_bytes(texts.select(TEXT, "learned"), telling)))
+    often = F.col("n") >= _frequent(chances, HEAD_CODES)
+    common = chances.filter(often).select("code", F.col("score").cast("float")).toArrow()
+    table = docs.sparkSession.sparkContext.broadcast(Chances(*(common.column(c).to_numpy() for c in range(2))))
     head = words.filter(F.col("n") >= _frequent(words, HEAD_WORDS)).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast((dict(zip(head.word.map(bytes), range(len(head)))), head.n.to_numpy()))
     id_type = texts.schema["id"].dataType.simpleString()
     names = ["row", "id", "learned", "word", "n", "bytes", "known", "base", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # bytes and frequent words are summed up here; of the other words a row each goes on to be joined
+        # frequent bytes and words are summed up here; of the others a row each goes on to be joined
         number, counts = shared.value
         base = np.log10(counts + 1.0)
         row = TaskContext.get().partitionId() << 36
@@ -358,8 +397,15 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                 sums.append((row, b"\n%d" % row, len(words) + 1, len(lines[-1]), int(times.sum()) + (n_ends > 0),
                              float(times @ base[at]) + float(np.log10(n_ends + 1))))
             score = np.array([naming[k] for k in kinds])
+            first_row = row - len(lines) + 1
             for codes, place in spelled(lines, kinds):
-                score += np.bincount(place, look_up(codes, sent), len(lines))
+                chance = table.value.of(codes)
+                rare = np.flatnonzero(np.isnan(chance))
+                rare_row.extend((place[rare] + first_row).tolist())
+                rare_word.extend(b"\t%d" % code for code in codes[rare].tolist())
+                chance[rare] = 0
+                score += np.bincount(place, chance, len(lines))
+            rare_n.extend([1] * (len(rare_row) - len(rare_n)))
             rows, keys, n, size, known, first = map(list, zip(*sums)) if sums else [[]] * 6
             yield _arrays(pa.array(rows, pa.int64()), batch.column(2), batch.column(1), pa.array(keys, pa.binary()),
                           pa.array(n, pa.int64()), pa.array(size, pa.int64()), pa.array(known, pa.int64()),
@@ -371,12 +417,15 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     parts = texts.mapInArrow(run, f"row long, id {id_type}, learned boolean, word binary, n long, bytes long, known long, "
                                   "base double, score double")
-    looked = words.select("word", F.col("n").alias("seen"))
+    looked = words.select("word", F.col("n").alias("seen"), F.lit(None).cast("double").alias("chance")).unionByName(
+        chances.filter(~often).select(F.concat(F.lit("\t"), F.col("code").cast("string")).cast("binary").alias("word"),
+                                      F.lit(None).cast("long").alias("seen"), F.col("score").alias("chance")))
     whole = F.col("learned").isNotNull()
     joined = parts.join(looked, "word", "left").select(
         "row", "id", "learned", "bytes", F.when(whole, F.col("n")).alias("n"),
         F.when(whole, F.col("known")).otherwise(F.when(F.col("seen") > 0, F.col("n")).otherwise(0)).alias("known"),
-        F.when(whole, F.col("base")).otherwise(F.col("n") * F.log10(F.col("seen") + 1.0)).alias("base"), "score")
+        F.when(whole, F.col("base")).otherwise(F.col("n") * F.log10(F.col("seen") + 1.0)).alias("base"),
+        F.coalesce("score", "chance").alias("score"))
     summed = joined.groupBy("row").agg(F.max("id").alias(id_col), F.max("learned").alias("learned"),
                                        *[F.sum(c).alias(c) for c in ("n", "bytes", "known", "base", "score")])
     floor = float(np.log10(train_tokens + distinct + 1))

@@ -1,7 +1,9 @@
 """The text operators against brute force, round trips and held-out accuracy, on small invented texts with odd rows."""
 
+import functools
 import hashlib
 import itertools
+import math
 import random
 
 import numpy as np
@@ -299,15 +301,69 @@ def test_byte_chances_add_up_to_one(spark):
     assert abs(sum(10 ** model[after + c] for c in range(256)) - 1) < 1e-5
 
 
-def test_byte_chances_sent_in_one_or_more_parts(spark, monkeypatch):
-    chances = language_model.byte_model(counted_bytes(spark, [(b"cat car", 2), ("Ünï 漢字".encode(), 1), (b"dog", 0)])).cache()
-    known = {r.code: r.score for r in chances.collect()}
-    codes = np.array([*known, *known])
-    for most in (10 ** 6, 7):
-        monkeypatch.setattr(language_model, "SENT_CODES", most)
-        sent = language_model.send_chances(chances)
-        assert (len(sent) > 1) == (most == 7)
-        assert np.allclose(language_model.look_up(codes, sent), [*known.values()] * 2, atol=1e-5)
+def test_chances_are_looked_up_in_whole_arrays():
+    rng = np.random.default_rng(5)
+    codes = np.unique(np.concatenate([rng.integers(-1 << 63, 1 << 63, 5000), np.arange(3000), [-1]]))
+    score = -rng.random(len(codes)).astype(np.float32)
+    known = np.arange(len(codes)) % 3 > 0
+    got = language_model.Chances(codes[known], score[known]).of(np.repeat(codes, 2))
+    assert np.array_equal(got, np.repeat(np.where(known, score, np.nan), 2), equal_nan=True)
+    assert np.isnan(language_model.Chances(codes[:0], score[:0]).of(codes)).all()
+
+
+def mixed_by_hand(learned, scored):
+    """Log10 chance of texts of kind 0, from the definition of context-tree weighting, node by node."""
+    seen, longer = {}, {}
+
+    def steps(text):
+        for i, byte in enumerate(text):
+            before = text[:i].rjust(language_model.REACH, b"\0")[::-1][:language_model.REACH]
+            context = before[:language_model.NEAR] + b"\0" + before[language_model.NEAR:]
+            for bit in range(8):
+                yield context, (1 << bit) | byte >> (8 - bit), byte >> (7 - bit) & 1
+
+    for text in learned:
+        for context, node, bit in steps(text):
+            for depth in range(len(context) + 1):
+                seen.setdefault((context[:depth], node), [0, 0])[bit] += 1
+                if depth:
+                    longer.setdefault((context[:depth - 1], node), set()).add((context[:depth], node))
+
+    def own(key):
+        zeros, ones = seen[key]
+        return math.lgamma(zeros + .5) + math.lgamma(ones + .5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def total(key):
+        below = longer.get(key)
+        return own(key) if below is None else np.logaddexp(own(key), sum(map(total, below))) - math.log(2)
+
+    def one(context, node, depth=0):
+        key = context[:depth], node
+        if key not in seen:
+            return None
+        zeros, ones = seen[key]
+        mine = (ones + .5) / (zeros + ones + 1)
+        deeper = one(context, node, depth + 1) if depth < len(context) else None
+        share = math.exp(own(key) - math.log(2) - total(key)) if deeper is not None else 1
+        return share * mine + (1 - share) * (deeper or 0)
+
+    def chance(context, node, bit):
+        p = one(context, node)
+        return .5 if p is None else p if bit else 1 - p
+
+    return [sum(math.log10(chance(*step)) for step in steps(text)) for text in scored]
+
+
+@pytest.mark.parametrize("most", [1_000_000, 40, 0])
+def test_language_model_scores_match_the_definition(spark, monkeypatch, most):
+    texts = ["the cat sat on the mat", "The cat ate", "a dog sat on a log", "", None, "Ünï 漢字 cat", "the cog", "the the the the",
+             "zebra 123 \0 x", "the cat sat on the log"]
+    monkeypatch.setattr(language_model, "HEAD_CODES", most)  # the rest is joined
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(rows, F.col("doc_id") < 6).collect()}
+    lines = [language_model.running((t or "").encode().lower().split()) for t in texts]
+    assert np.allclose([got[i] for i in range(len(texts))], mixed_by_hand(lines[:6], lines), atol=1e-4)
 
 
 def test_shuffled_words_score_lower(spark):
