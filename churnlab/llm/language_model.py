@@ -34,8 +34,8 @@ SAMPLE_ROWS = 20_000
 KINDS = 255  # a kind is one byte of a code
 TELLING_SHARE = 1e-5  # of a sample's words, for a word to tell the kind of a text
 HEAD_CODES = 4_000_000  # 20 bytes each
-PIECE = 2_000_000  # bytes coded at a time
-HELD_CODES = 2_000_000
+PIECE = 1_000_000  # bytes coded at a time
+HELD_CODES = 800_000
 END = b"\n"  # the end of a text; words hold no white space
 
 
@@ -227,7 +227,13 @@ def count_bytes(texts: DataFrame, telling: dict[bytes, int]) -> DataFrame:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
-            return tally(*map(np.concatenate, zip(*held)))
+            codes, n = map(np.concatenate, zip(*held))
+            held.clear()
+            return tally(codes, n)
+
+        def out() -> Iterator[pa.RecordBatch]:
+            whole = _arrays(*merged(), names=["code", "n"])
+            yield from (whole.slice(i, 100_000) for i in range(0, len(whole), 100_000))
 
         for batch in batches:
             texts_of: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
@@ -241,11 +247,11 @@ def count_bytes(texts: DataFrame, telling: dict[bytes, int]) -> DataFrame:
                     distinct, n = tally(codes)
                     held.append((distinct, n * learn))
                     if sum(len(c) for c, _ in held) > 2 * HELD_CODES:
-                        held = [merged()]
+                        held.append(merged())
                         if len(held[0][0]) > HELD_CODES:
-                            yield _arrays(*held.pop(), names=["code", "n"])
+                            yield from out()
         if held:
-            yield _arrays(*merged(), names=["code", "n"])
+            yield from out()
 
     return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").cast("double").alias("n"))
 
