@@ -33,7 +33,7 @@ HEAD_WORDS = 150_000
 SAMPLE_ROWS = 20_000
 KINDS = 255  # a kind is one byte of a code
 TELLING_SHARE = 1e-5  # of a sample's words, for a word to tell the kind of a text
-HEAD_CODES = 4_000_000  # 20 bytes each
+HEAD_CODES = 3_000_000  # 20 bytes each
 PIECE = 1_000_000  # bytes coded at a time
 HELD_CODES = 800_000
 END = b"\n"  # the end of a text; words hold no white space
@@ -305,9 +305,13 @@ def byte_model(counted: DataFrame) -> DataFrame:
 class Chances:
     """Scores of codes in a hash table that looks up whole arrays."""
 
-    def __init__(self, codes: np.ndarray, scores: np.ndarray):
-        size = len(codes) * 5 // 3 + 1
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]]):
+        size = sum(len(codes) for codes, _ in parts) * 5 // 3 + 1
         self.codes, self.scores = np.zeros(size, np.int64), np.full(size, np.nan, np.float32)
+        for codes, scores in parts:
+            self._add(codes, scores)
+
+    def _add(self, codes: np.ndarray, scores: np.ndarray) -> None:
         at = self._home(codes)
         while len(codes):
             free = np.flatnonzero(np.isnan(self.scores[at]))
@@ -316,7 +320,7 @@ class Chances:
             self.scores[at[won]] = scores[won]
             rest = np.ones(len(codes), bool)
             rest[won] = False
-            codes, scores, at = codes[rest], scores[rest], (at[rest] + 1) % size
+            codes, scores, at = codes[rest], scores[rest], (at[rest] + 1) % len(self.codes)
 
     def _home(self, codes: np.ndarray) -> np.ndarray:
         mixed = codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
@@ -373,7 +377,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     chances = stored(byte_model(count_bytes(texts.select(TEXT, "learned"), telling)))
     often = F.col("n") >= _frequent(chances, HEAD_CODES)
     common = chances.filter(often).select("code", F.col("score").cast("float")).toArrow()
-    table = docs.sparkSession.sparkContext.broadcast(Chances(*(common.column(c).to_numpy() for c in range(2))))
+    table = docs.sparkSession.sparkContext.broadcast(
+        Chances([(part.column(0).to_numpy(), part.column(1).to_numpy()) for part in common.to_batches()]))
+    del common
     head = words.filter(F.col("n") >= _frequent(words, HEAD_WORDS)).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast((dict(zip(head.word.map(bytes), range(len(head)))), head.n.to_numpy()))
     id_type = texts.schema["id"].dataType.simpleString()

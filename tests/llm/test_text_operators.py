@@ -306,9 +306,10 @@ def test_chances_are_looked_up_in_whole_arrays():
     codes = np.unique(np.concatenate([rng.integers(-1 << 63, 1 << 63, 5000), np.arange(3000), [-1]]))
     score = -rng.random(len(codes)).astype(np.float32)
     known = np.arange(len(codes)) % 3 > 0
-    got = language_model.Chances(codes[known], score[known]).of(np.repeat(codes, 2))
+    parts = [(codes[known][i::3], score[known][i::3]) for i in range(3)]
+    got = language_model.Chances(parts).of(np.repeat(codes, 2))
     assert np.array_equal(got, np.repeat(np.where(known, score, np.nan), 2), equal_nan=True)
-    assert np.isnan(language_model.Chances(codes[:0], score[:0]).of(codes)).all()
+    assert np.isnan(language_model.Chances([]).of(codes)).all()
 
 
 def mixed_by_hand(learned, scored):
