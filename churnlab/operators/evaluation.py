@@ -142,7 +142,7 @@ def classification_report(cm: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 # --- ordered scores -------------------------------------------------------
 
-def _score_bucket(score: str, buckets: int) -> F.Column:
+def score_bucket(score: str, buckets: int) -> F.Column:
     """Bucket index in descending score order for scores in [0, 1] (others clamp to the ends)."""
     b = F.floor((F.lit(1.0) - F.col(score)) * F.lit(float(buckets)))
     return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int")
@@ -160,7 +160,7 @@ def cumulative_by_score(scored: DataFrame, groups: Sequence[str], score: str = "
     """Per group and distinct score s (descending): pos, neg, tp and fp (rows scoring >= s),
     idx (0-based position), P and N (class totals), bucket."""
     groups = list(groups)
-    d = score_counts(scored, groups, score, label).withColumn("_b", _score_bucket(score, buckets))
+    d = score_counts(scored, groups, score, label).withColumn("_b", score_bucket(score, buckets))
     bt = d.groupBy(*groups, "_b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"),
                                       F.count(F.lit(1)).alias("bc"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlab import preset
 from churnlab.functions.columns import nan_to_null, repair_quoted_number, right_closed_bins
-from churnlab.operators import drift, history
+from churnlab.operators import calibration, drift, history
 from churnlab.operators import evaluation as ev
 from churnlab.plans.evaluation_queries import latest_records
 from churnlab.plans.reports import write_report
@@ -24,6 +24,8 @@ with open(os.path.join(os.path.dirname(__file__), "input_drift.sql"), encoding="
     INPUT_DRIFT_SQL = _f.read()
 with open(os.path.join(os.path.dirname(__file__), "live_predictions.sql"), encoding="utf-8") as _f:
     LIVE_PREDICTIONS_SQL = _f.read()
+with open(os.path.join(os.path.dirname(__file__), "calibrated_scores.sql"), encoding="utf-8") as _f:
+    CALIBRATED_SCORES_SQL = _f.read()
 
 TENURE_SURVIVAL_SQL = """
 -- Kaplan-Meier estimate of how long people stay, per department.
@@ -142,3 +144,25 @@ def audit_groups(spark: SparkSession, folder: str, cutoff: float = preset.INFERE
     share = F.sum("_flagged").over(everyone) / F.sum("scored").over(everyone)
     return groups.select("run_id", "split", "attribute", "level", "scored", "flagged_share",
                          F.try_divide("flagged_share", share).alias("relative_share"), "true_positive_rate", "false_positive_rate")
+
+
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged score and the chance of leaving that it stands for, learned from its run's validation rows.
+
+    Rows without a real score are left out, and a run without labelled validation rows gets no chances.  The reports
+    ``calibration_curves`` and ``calibration_errors`` (mean squared error on test rows, before and after) stay beside it.
+    """
+    log = read_table(spark, folder, "prediction_log")
+    rows = (log.where(nan_to_null(F.col("prediction_prob")).isNotNull())
+            .select("run_id", "EmployeeID", "split", "prediction_prob", "observed_label").distinct())
+    labelled = F.col("observed_label").isin(0, 1)
+    curve = write_report(spark, folder, "prediction_log", "calibration_curves", calibration.isotonic_curve(
+        rows.where((F.col("split") == "validation") & labelled), ["run_id"]))
+    scored = write_report(spark, folder, "prediction_log", "calibrated_scores", calibration.on_curve(rows, curve, ["run_id"]))
+
+    def error(column: str) -> F.Column:
+        return F.avg((F.col(column) - F.col("observed_label")) ** 2)
+
+    write_report(spark, folder, "prediction_log", "calibration_errors", scored.where((F.col("split") == "test") & labelled).groupBy("run_id").agg(
+        F.count("*").alias("n"), error("prediction_prob").alias("error_before"), error("calibrated_prob").alias("error_after")))
+    return scored.drop("observed_label")

@@ -10,7 +10,7 @@ from churnlab.plans import monitoring_queries as monitoring
 
 JOBS = [(monitoring.employee_history, monitoring.EMPLOYEE_HISTORY_SQL), (monitoring.input_drift, monitoring.INPUT_DRIFT_SQL),
         (monitoring.monitor_live_predictions, monitoring.LIVE_PREDICTIONS_SQL), (monitoring.tenure_survival, monitoring.TENURE_SURVIVAL_SQL),
-        (monitoring.audit_groups, monitoring.AUDIT_GROUPS_SQL)]
+        (monitoring.audit_groups, monitoring.AUDIT_GROUPS_SQL), (monitoring.calibrate_scores, monitoring.CALIBRATED_SCORES_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["medium", "odd"])
