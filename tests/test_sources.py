@@ -69,3 +69,10 @@ def test_run_overview_hides_none_and_keeps_latest(spark):
     out = {r["run_id"]: r for r in runs.run_overview(runs_df, params, metrics).collect()}
     assert out["r1"]["params"] == {"depth": "3"} and out["r1"]["metrics"] == {"auc": 0.7, "f1": 0.3}
     assert out["r2"]["params"] == {} and out["r2"]["metrics"] == {}
+
+
+def test_csv_files_stay_small_however_large_a_partition_is(spark, tmp_path):
+    df = spark.range(25).coalesce(1).selectExpr("id", "concat('line', char(10), id) AS text")
+    path = tables.write_csv(df, str(tmp_path / "csv"), file_rows=10)
+    assert len(list((tmp_path / "csv").glob("part-*"))) == 3
+    assert sorted(tables.read_csv(spark, path, df.schema).collect()) == sorted(df.collect())
