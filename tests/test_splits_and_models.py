@@ -162,3 +162,11 @@ def test_class_ranks_are_a_permutation_per_class(spark, medium):
     assert len(st) == 5
     for r in st:
         assert (r["d"], r["lo"], r["hi"], r["rows"]) == (r["n"], 0, r["n"] - 1, r["n"])
+
+
+def test_training_rows_are_shared_by_many_cores_before_partitions_are_full():
+    assert [models.fit_partitions(n) for n in (0, 50_000, 500_000, 5_000_000)] == [1, 1, 12, 25]
+
+
+def test_deep_trees_keep_each_rows_node():
+    assert all(models.classifier(kind).getCacheNodeIds() for kind in ("tree", "forest"))
