@@ -164,6 +164,40 @@ def test_class_ranks_are_a_permutation_per_class(spark, medium):
         assert (r["d"], r["lo"], r["hi"], r["rows"]) == (r["n"], 0, r["n"] - 1, r["n"])
 
 
+def random_tree(splits, inputs, rng):
+    """Arrays of a tree grown by splitting random leaves at 0, 1 or 2."""
+    left, right, feature, threshold = [-1], [-1], [-1], [0.0]
+    for _ in range(splits):
+        j = int(rng.choice([i for i, c in enumerate(left) if c < 0]))
+        feature[j], threshold[j] = int(rng.integers(inputs)), float(rng.integers(3))
+        left[j], right[j] = len(left), len(left) + 1
+        for column, empty in ((left, -1), (right, -1), (feature, -1), (threshold, 0.0)):
+            column.extend([empty, empty])
+    cover = np.zeros(len(left))
+    for j in reversed(range(len(left))):
+        cover[j] = rng.integers(1, 9) if left[j] < 0 else cover[left[j]] + cover[right[j]]
+    return {"left": np.array(left), "right": np.array(right), "feature": np.array(feature), "threshold": np.array(threshold),
+            "value": rng.normal(size=len(left)), "cover": cover, "root": 0}
+
+
+def test_tables_of_answers_and_binned_trees_agree_with_the_trees():
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 4, (50, 4)).astype(float)
+    for splits in (0, 3, 7, 12):  # trees explained by table and by recursion, evaluated whole and row by row
+        tree = random_tree(splits, 4, rng)
+        expected = np.zeros_like(x)
+        explain.tree_shap(tree, x, expected, 2.0)
+        assert (explain.answer_table(tree) is None) == (splits > explain.FEW_SPLITS)
+        np.testing.assert_allclose(explain.explain_batch({"trees": [tree], "weights": [1.0]}, x, 2.0)[0], expected, atol=1e-12)
+
+        values = explain.tree_output(tree, lambda f: x[:, f], len(x))
+        np.testing.assert_allclose(expected.sum(axis=1) / 2 + explain.expected_value(tree), values, atol=1e-12)
+        used = sorted(set(tree["feature"][tree["left"] >= 0].tolist()))
+        binned = explain.binned_ensemble({"trees": [tree], "weights": [1.0]}, used)
+        places = [np.searchsorted(edges, x[:, f]) for f, edges in zip(used, binned["edges"])]
+        np.testing.assert_array_equal(explain.tree_output(binned["trees"][0], places.__getitem__, len(x)), values)
+
+
 def test_training_rows_are_shared_by_many_cores_before_partitions_are_full():
     assert [models.fit_partitions(n) for n in (0, 50_000, 500_000, 5_000_000)] == [1, 1, 12, 25]
 
