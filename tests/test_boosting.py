@@ -51,3 +51,15 @@ def test_rows_that_differ_in_nothing_get_one_leaf(spark):
     model = boosting.fit_boosted_trees(boosting.BinnedRows(same, "features", "target"), 42, maxIter=2)
     assert scores(model, same) == pytest.approx(0.5)
     assert model.used_inputs() == []
+
+
+def test_several_fits_share_their_passes_over_the_rows(spark, rows):
+    data = boosting.BinnedRows(rows, "features", "target")
+    data.blocks.count()
+    settings = [{"maxIter": 2, "maxDepth": 3}, {"maxIter": 7, "maxDepth": 2}, {"maxIter": 5, "maxDepth": 1, "featureSubsetStrategy": "0.5"}]
+    spark.sparkContext.setJobGroup("fits", "several fits of boosted trees")
+    together = dict(boosting.fit_each(data, 42, settings))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fits")) == 14
+    for k, chosen in enumerate(settings):
+        assert together[k].get_state() == boosting.fit_boosted_trees(data, 42, **chosen).get_state()
