@@ -63,3 +63,32 @@ def test_several_fits_share_their_passes_over_the_rows(spark, rows):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fits")) == 14
     for k, chosen in enumerate(settings):
         assert together[k].get_state() == boosting.fit_boosted_trees(data, 42, **chosen).get_state()
+
+
+def full_tree(depth, inputs):
+    """A tree with all its nodes, numbered level by level."""
+    rng = np.random.default_rng(depth)
+    inner, nodes = 2 ** depth - 1, np.arange(2 ** (depth + 1) - 1)
+    is_inner = nodes < inner
+    return {"left": np.where(is_inner, 2 * nodes + 1, -1), "right": np.where(is_inner, 2 * nodes + 2, -1), "root": 0,
+            "feature": np.where(is_inner, rng.integers(0, inputs, len(nodes)), -1), "threshold": rng.integers(0, 3, len(nodes))}
+
+
+def test_rows_go_on_from_their_nodes_when_a_tree_gets_another_level():
+    bins = np.random.default_rng(1).integers(0, 4, (9, 500))
+    packing = boosting.Packing([4] * 9)
+    columns = boosting.Columns(packing, packing.pack(lambda f: bins[f], 500))
+    tree = full_tree(6, 9)
+    ends = boosting.reached_nodes(tree, columns, 500)
+    cut = {c: v if c == "root" else v[:63] for c, v in tree.items()}
+    cut |= {c: np.where(np.arange(63) < 31, cut[c], -1) for c in ("left", "right", "feature")}
+    before = boosting.reached_nodes(cut, columns, 500)
+    tree["threshold"][:31] = -1  # earlier levels, which would now send every row to the right, are not looked at again
+    np.testing.assert_array_equal(boosting.reached_nodes(tree, columns, 500, before), ends)
+
+
+def test_deep_fits_side_by_side_equal_each_alone(rows):
+    data = boosting.BinnedRows(rows.repartition(3), "features", "target")
+    settings = [{"maxIter": 3, "maxDepth": depth, "minInstancesPerNode": 2} for depth in (7, 6, 1, 7, 5, 2)]
+    for k, model in boosting.fit_each(data, 42, settings):
+        assert model.get_state() == boosting.fit_boosted_trees(data, 42, **settings[k]).get_state()
